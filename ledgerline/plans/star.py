@@ -86,9 +86,12 @@ def dim_customers(
         prefer_source(F.col("cst_gndr"), F.col("gen"), missing_gender).alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
+        F.col("cst_gndr").alias("_crm_gender"),
     )
-    order = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS[1:]]
-    return dense_key(rows, order, "customer_key")
+    # Keys do not depend on the gender rule: ties are broken on the CRM gender.
+    tie_break = ["_crm_gender" if c == "gender" else c for c in DIM_CUSTOMER_COLUMNS[1:]]
+    order = [F.col(c).asc_nulls_first() for c in tie_break]
+    return dense_key(rows, order, "customer_key").drop("_crm_gender")
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
