@@ -19,22 +19,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerline import AS_OF, LOAD_TIME
 from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
 from ledgerline.sources.extracts import read_sources
-from ledgerline.sources.schemas import EXTRACTS, GOLD_TABLES, REPORTS
+from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, REPORTS, STRING, TIMESTAMP, schema
 from ledgerline.sources.warehouse import Warehouse
 
-AUDIT_SCHEMA = StructType.fromDDL(
-    "run_id STRING, layer STRING, table_name STRING, rows_written BIGINT, status STRING, "
-    "seconds DOUBLE, error STRING, recorded_at TIMESTAMP"
-)
-COUNT_SCHEMA = StructType.fromDDL("table_name STRING, row_count BIGINT")
-LAYER_COUNT_SCHEMA = StructType.fromDDL("layer STRING, table_name STRING, row_count BIGINT")
+AUDIT_SCHEMA = schema(("run_id", STRING), ("layer", STRING), ("table_name", STRING), ("rows_written", BIGINT), ("status", STRING), ("seconds", DOUBLE), ("error", STRING), ("recorded_at", TIMESTAMP))
+COUNT_SCHEMA = schema(("table_name", STRING), ("row_count", BIGINT))
+LAYER_COUNT_SCHEMA = schema(("layer", STRING), ("table_name", STRING), ("row_count", BIGINT))
 
 
 class LoadFailed(RuntimeError):
