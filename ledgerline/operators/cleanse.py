@@ -82,9 +82,17 @@ def next_start_minus_one(key: Column, start: Column, tie_break: Column) -> Colum
 
 
 def parse_int_date(c: str) -> Column:
-    """A ``yyyyMMdd`` integer as a date; NULL if NULL, 0, not 8 characters or no calendar date."""
-    text = F.col(c).cast("string")
-    return F.when((F.col(c) != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    """A ``yyyyMMdd`` integer as a date; NULL if NULL, 0, not 8 characters or no calendar date.
+
+    Year, month and day are taken apart arithmetically and the day is checked
+    against the month's length, which gives the same dates as parsing the
+    decimal text with the pattern but stays in generated code.
+    """
+    v = F.col(c)
+    year, month, day = F.call_function("div", v, F.lit(10000)), F.call_function("div", v, F.lit(100)) % 100, v % 100
+    eight_digits = v.between(10000000, 99999999) & month.between(1, 12)
+    first = F.when(eight_digits, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, (day - 1).cast("int")))
 
 
 def repaired_amount(sales: str, qty: str, price: str) -> Column:

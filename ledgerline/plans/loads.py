@@ -10,9 +10,11 @@ stops with the error.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -45,10 +47,12 @@ class LoadAudit:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     entries: list[tuple] = field(default_factory=list)
     persisted: int = 0
+    lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def record(self, layer: str, name: str, rows: int | None, status: str, seconds: float, error: str | None) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        self.entries.append((self.run_id, layer, name, rows, status, float(seconds), error, now))
+        with self.lock:
+            self.entries.append((self.run_id, layer, name, rows, status, float(seconds), error, now))
 
     def load(self, layer: str, name: str, make: Callable[[], DataFrame]) -> int:
         """Replace ``layer.name`` with ``make()``; record the outcome; raise on failure."""
@@ -62,14 +66,35 @@ class LoadAudit:
         self.record(layer, name, written.rows, "ok", time.monotonic() - started, None)
         return written.rows
 
+    def load_all(self, layer: str, makers: dict[str, Callable[[], DataFrame]]) -> dict[str, int]:
+        """Load independent tables of one layer side by side; stop with the first failure.
+
+        Each table is its own Spark job, submitted from its own thread, so
+        small tables do not wait behind a large one. Tables that finish are
+        recorded even when another one fails.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(makers)), thread_name_prefix=f"load-{layer}") as pool:
+            futures = {name: pool.submit(self.load, layer, name, make) for name, make in makers.items()}
+        counts, failures = {}, []
+        for name, future in futures.items():
+            try:
+                counts[name] = future.result()
+            except LoadFailed as exc:
+                failures.append(exc)
+        if failures:
+            self.persist()
+            raise failures[0]
+        return counts
+
     def persist(self) -> None:
         """Append the entries not yet saved to the audit table."""
-        pending = self.entries[self.persisted :]
-        if not pending:
-            return
-        spark = self.warehouse.spark
-        self.warehouse.append_table(spark.createDataFrame(pending, AUDIT_SCHEMA), "audit", "load_audit")
-        self.persisted = len(self.entries)
+        with self.lock:
+            pending = self.entries[self.persisted :]
+            if not pending:
+                return
+            spark = self.warehouse.spark
+            self.warehouse.append_table(spark.createDataFrame(pending, AUDIT_SCHEMA), "audit", "load_audit")
+            self.persisted = len(self.entries)
 
     def frame(self) -> DataFrame:
         """This run's entries with the audit's public columns."""
@@ -83,7 +108,7 @@ def load_bronze(
 ) -> dict[str, int]:
     """Read the six extracts under their declared schemas and replace the bronze tables."""
     extracts = read_sources(audit.warehouse.spark, source_dir, fmt, layout)
-    return {name: audit.load("bronze", name, lambda n=name: extracts[n]) for name in EXTRACTS}
+    return audit.load_all("bronze", {name: (lambda n=name: extracts[n]) for name in EXTRACTS})
 
 
 def load_silver(audit: LoadAudit, as_of: str = AS_OF, load_time: str = LOAD_TIME) -> dict[str, int]:
@@ -91,7 +116,7 @@ def load_silver(audit: LoadAudit, as_of: str = AS_OF, load_time: str = LOAD_TIME
     wh = audit.warehouse
     bronze = {name: wh.table("bronze", name) for name in EXTRACTS}
     silver = silver_tables(bronze, as_of, load_time)
-    return {name: audit.load("silver", name, lambda n=name: silver[n]) for name in EXTRACTS}
+    return audit.load_all("silver", {name: (lambda n=name: silver[n]) for name in EXTRACTS})
 
 
 def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
@@ -102,23 +127,29 @@ def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
     """
     wh = audit.warehouse
     silver = {name: wh.table("silver", name) for name in EXTRACTS}
-    counts = {
-        "dim_customers": audit.load(
-            "gold",
-            "dim_customers",
-            lambda: dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
-        ),
-        "dim_products": audit.load(
-            "gold", "dim_products", lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-        ),
-    }
+    counts = audit.load_all(
+        "gold",
+        {
+            "dim_customers": lambda: dim_customers(
+                silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+            ),
+            "dim_products": lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        },
+    )
     customers, products = wh.table("gold", "dim_customers"), wh.table("gold", "dim_products")
     counts["fact_sales"] = audit.load(
         "gold", "fact_sales", lambda: fact_sales(silver["crm_sales_details"], products, customers)
     )
     fact = wh.table("gold", "fact_sales")
-    counts["report_customers"] = audit.load("gold", "report_customers", lambda: report_customers(fact, customers, as_of))
-    counts["report_products"] = audit.load("gold", "report_products", lambda: report_products(fact, products, as_of))
+    counts.update(
+        audit.load_all(
+            "gold",
+            {
+                "report_customers": lambda: report_customers(fact, customers, as_of),
+                "report_products": lambda: report_products(fact, products, as_of),
+            },
+        )
+    )
     return counts
 
 

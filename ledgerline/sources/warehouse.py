@@ -14,6 +14,7 @@ name from SQL as well as through :meth:`Warehouse.table`.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -68,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._catalog_lock = threading.Lock()
 
     @classmethod
     def for_session(cls, spark: SparkSession, namespace: str = "") -> Warehouse:
@@ -101,6 +103,10 @@ class Warehouse:
         return TableWrite(layer, name, rows, path, time.monotonic() - started)
 
     def _switch(self, layer: str, name: str, path: str, df: DataFrame) -> None:
+        with self._catalog_lock:
+            self._switch_locked(layer, name, path, df)
+
+    def _switch_locked(self, layer: str, name: str, path: str, df: DataFrame) -> None:
         self._ensure_database(layer)
         full_name = f"{self.database(layer)}.{name}"
         ident = self.identifier(layer, name)

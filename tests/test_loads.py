@@ -54,7 +54,7 @@ def test_refresh_from_csv_is_idempotent(spark, data_dir, scratch):
     first = loads.refresh_warehouse(wh, drop, fmt="csv")
     snapshot = {n: spark_rows(wh.table("gold", n)) for n in ("dim_customers", "dim_products", "fact_sales")}
     second = loads.refresh_warehouse(wh, drop, fmt="csv")
-    assert [e[1:4] for e in first.entries] == [e[1:4] for e in second.entries]
+    assert sorted(e[1:4] for e in first.entries) == sorted(e[1:4] for e in second.entries)
     for name, rows in snapshot.items():
         assert same_bag(spark_rows(wh.table("gold", name)), rows)
     bronze = read_sources(spark, source)

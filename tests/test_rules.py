@@ -47,6 +47,20 @@ def test_integer_dates(spark):
     assert [r.sls_order_dt for r in out] == [D(2000, 2, 29), None, None, None, None, None]
 
 
+def test_integer_dates_agree_with_text_parsing(spark):
+    from ledgerline.operators.cleanse import parse_int_date
+
+    days = spark.range(1890, 2060).select((F.col("id") * 10000).alias("y"))
+    months = spark.range(0, 14).select((F.col("id") * 100).alias("m"))
+    dom = spark.range(0, 33).select(F.col("id").alias("d"))
+    grid = days.crossJoin(months).crossJoin(dom).select((F.col("y") + F.col("m") + F.col("d")).cast("int").alias("v"))
+    odd = spark.createDataFrame([(0,), (None,), (-1234567,), (2023011,), (123456789,), (99991231,), (10000101,)], "v INT")
+    values = grid.unionByName(odd)
+    text = F.col("v").cast("string")
+    by_text = F.when((F.col("v") != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    assert values.where(~F.equal_null(parse_int_date("v"), by_text)).count() == 0
+
+
 def test_latest_customer_row_wins(spark):
     rows = [
         (1, "CU1", " Ann ", "Lee", "m", " f ", D(2001, 1, 1)),
