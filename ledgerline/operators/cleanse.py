@@ -1,9 +1,10 @@
 """Reusable cleansing rules, each a narrow DataFrame transformation.
 
 Rules that look at one row are plain column expressions and add no shuffle.
-:func:`keep_latest` is the only rule that groups; it filters on a row number,
-which Catalyst turns into a per-partition group limit before the shuffle, so
-a key holding a large share of the rows is cut down map-side.
+:func:`keep_latest` filters on a row number, which Catalyst turns into a
+per-partition group limit before the shuffle, so a key holding a large share
+of the rows is cut down map-side; :func:`close_validity` looks one version
+ahead within range slices rather than whole keys.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.exprs import map_codes
+from ledgerline.operators.sequence import next_in_sequence
 
 
 def keep_latest(
@@ -71,14 +73,16 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def next_start_minus_one(key: Column, start: Column, tie_break: Column) -> Column:
-    """End of a version's validity: the next version's start (same key) minus one day.
+def close_validity(df: DataFrame, key: str, start: str, tie_break: str, name: str) -> DataFrame:
+    """Add ``name``: the end of each version's validity, the next version's start minus one day.
 
-    Versions are ordered by ``start`` then ``tie_break``; the last version
-    gets NULL. Any end date sent by the source is ignored.
+    Versions of the same ``key`` are ordered by ``start`` then ``tie_break``;
+    the last one gets NULL. Any end date sent by the source is ignored. A key
+    with very many versions is spread over several tasks
+    (:func:`~ledgerline.operators.sequence.next_in_sequence`).
     """
-    nxt = F.lead(start).over(Window.partitionBy(key).orderBy(start, tie_break))
-    return F.date_sub(nxt.cast("date"), 1)
+    following = next_in_sequence(df, key, [start, tie_break], start, "_next_start")
+    return following.withColumn(name, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 
 def parse_int_date(c: str) -> Column:

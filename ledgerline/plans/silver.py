@@ -18,8 +18,8 @@ from ledgerline.operators.cleanse import (
     MARITAL_STATUS,
     PRODUCT_LINES,
     category_id,
+    close_validity,
     keep_latest,
-    next_start_minus_one,
     normalise_country,
     null_after,
     parse_int_date,
@@ -69,16 +69,17 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     and NULL for the current version; the end date sent by the source is
     ignored.
     """
-    start = F.col("prd_start_dt").cast("date")
-    return bronze.select(
+    dated = bronze.withColumn("_start", F.col("prd_start_dt").cast("date"))
+    versions = close_validity(dated, "prd_key", "_start", "prd_id", "_end")
+    return versions.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
         "prd_nm",
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINES, default="na").alias("prd_line"),
-        start.alias("prd_start_dt"),
-        next_start_minus_one(F.col("prd_key"), start, F.col("prd_id")).alias("prd_end_dt"),
+        F.col("_start").alias("prd_start_dt"),
+        F.col("_end").alias("prd_end_dt"),
         load_stamp(load_time),
     )
 

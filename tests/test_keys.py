@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,3 +29,19 @@ def test_dense_key_matches_global_row_number(spark):
 def test_dense_key_on_empty_input(spark):
     df = spark.range(0).select(F.col("id").alias("a"))
     assert dense_key(df, [F.col("a")], "k").count() == 0
+
+
+def test_next_in_sequence_matches_lead_with_a_hot_key(spark):
+    from ledgerline.operators.sequence import next_in_sequence
+
+    # Key 0 holds half of all rows; some keys are NULL; some rows tie on the order columns.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") % 37).alias("k"),
+        (F.col("id") % 97).alias("t"),
+        (F.col("id") % 7).alias("u"),
+        F.col("id").alias("v"),
+    )
+    got = next_in_sequence(df, "k", ["t", "u"], "t", "nt", slices=9)
+    expected = df.withColumn("nt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "u")))
+    cols = ["k", "t", "u", "nt"]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in expected.select(*cols).collect())
