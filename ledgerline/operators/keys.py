@@ -20,16 +20,20 @@ def dense_key(df: DataFrame, order: Sequence[Column], name: str, slices: int | N
     """Prepend ``name``: the row's position 1..N in ``order``.
 
     ``order`` must be a total order for the numbering to be reproducible;
-    rows that tie on every sort column are numbered consecutively in an
-    arbitrary order. The ranged, numbered rows are checkpointed to the
+    rows that tie on every sort column (exact copies, when ``order`` covers
+    all columns) take their keys in an arbitrary order. The ranged, numbered rows are checkpointed to the
     session's checkpoint folder, so the slice sizes and the numbers are
     computed from the same materialised data, also if an executor is lost.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal on every sort column get a random last sort value, so a mass
+    # of identical rows is spread over several slices instead of one.
+    spread = [*order, F.col("_tie")]
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.rand(17))
+        .repartitionByRange(n, *spread)
+        .sortWithinPartitions(*spread)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -58,6 +58,11 @@ FACT_COLUMNS = (
 )
 
 
+def collapse_copies(df: DataFrame, count_name: str) -> DataFrame:
+    """One row per distinct row of ``df`` with the number of its copies as ``count_name``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def dim_customers(
     customers: DataFrame,
     demographics: DataFrame,
@@ -73,9 +78,14 @@ def dim_customers(
     the rows 1..N by customer id (remaining columns break ties).
     """
     c = customers.withColumn("_k", text_key("cst_key"))
-    d = demographics.select(text_key("cid").alias("_k"), "bdate", "gen")
-    loc = locations.select(text_key("cid").alias("_k"), "cntry")
+    # Exact copies in the ERP tables are collapsed map-side before the join,
+    # so a customer number repeated many times is not shuffled row by row;
+    # the copies come back after the join.
+    d = collapse_copies(demographics.select(text_key("cid").alias("_k"), "bdate", "gen"), "_dn")
+    loc = collapse_copies(locations.select(text_key("cid").alias("_k"), "cntry"), "_ln")
     joined = c.join(d, "_k", "left").join(loc, "_k", "left")
+    copies = F.coalesce(F.col("_dn"), F.lit(1)) * F.coalesce(F.col("_ln"), F.lit(1))
+    joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
