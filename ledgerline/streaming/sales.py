@@ -75,9 +75,10 @@ def fact_multiplicity(products: DataFrame, customers: DataFrame) -> tuple[DataFr
     return per_product, per_customer
 
 
-def daily_amounts(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def daily_amounts(
+    lines: DataFrame, per_product: DataFrame, per_customer: DataFrame
+) -> DataFrame:
     """Cleansed, dated lines weighted by their fact multiplicity, as (order_date, amount)."""
-    per_product, per_customer = fact_multiplicity(products, customers)
     weighted = (
         lines.where(F.col("sls_order_dt").isNotNull())
         .withColumn("_pk", text_key("sls_prd_key"))
@@ -107,8 +108,11 @@ def stream_sales_by_day(
     dimensions; they decide how often each line counts, as in the fact.
     """
     lines = silver_sales(read_sales_stream(spark, landing_dir, fmt, files_per_batch), load_time)
+    # The multiplicities come from the static dimensions; they are computed
+    # once and checkpointed instead of being recomputed in every micro-batch.
+    per_product, per_customer = (t.checkpoint(eager=True) for t in fact_multiplicity(products, customers))
     totals = (
-        daily_amounts(lines, products, customers)
+        daily_amounts(lines, per_product, per_customer)
         .groupBy("order_date")
         .agg(F.sum("amount").cast("bigint").alias("total_sales"))
     )
