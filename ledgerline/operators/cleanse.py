@@ -36,6 +36,11 @@ def keep_latest(
     return kept.withColumn("_rank", ranked).where(F.col("_rank") == 1).drop("_rank")
 
 
+def stamp_load_time(df: DataFrame, load_time: str, name: str = "dwh_create_date") -> DataFrame:
+    """Add the load timestamp column every silver row carries."""
+    return df.withColumn(name, F.lit(load_time).cast("timestamp_ntz"))
+
+
 def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove leading and trailing spaces; NULL stays NULL."""
     return df.withColumns({c: F.trim(F.col(c)) for c in cols})

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.exprs import band, calendar_months, idiv, imean, percent_text
 from ledgerline.plans.explore import by_dimension, regroup
 
-THREE_MEASURES = ("total_sales", "total_customers", "total_quantity")
-
-
 def dated(fact: DataFrame) -> DataFrame:
     """Fact lines that have an order date."""
     return fact.where(F.col("order_date").isNotNull())

@@ -117,17 +117,6 @@ def customer_counts(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return both.agg(F.max("total_customers").alias("total_customers"), F.max("ordering_customers").alias("ordering_customers"))
 
 
-KEY_METRIC_NAMES = (
-    "Total Sales",
-    "Total Quantity",
-    "Average Sales",
-    "Total Orders",
-    "Total Products",
-    "Total Customers",
-    "Total customers who ordered",
-)
-
-
 def key_metrics(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Seven headline measures as (measure_name, measure_value) rows.
 

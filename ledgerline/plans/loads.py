@@ -27,7 +27,7 @@ from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
 from ledgerline.sources.extracts import read_sources
-from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, REPORTS, STRING, TIMESTAMP, schema
+from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, STRING, TIMESTAMP, schema
 from ledgerline.sources.warehouse import Warehouse
 
 AUDIT_SCHEMA = schema(("run_id", STRING), ("layer", STRING), ("table_name", STRING), ("rows_written", BIGINT), ("status", STRING), ("seconds", DOUBLE), ("error", STRING), ("recorded_at", TIMESTAMP))
@@ -213,5 +213,3 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(counts.select(F.lit(table_name).alias("table_name"), F.inline(rows)))
     return reduce(DataFrame.unionByName, parts)
 
-
-GOLD_OUTPUTS = GOLD_TABLES + REPORTS

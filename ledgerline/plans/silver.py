@@ -19,6 +19,8 @@ from ledgerline.operators.cleanse import (
     PRODUCT_LINES,
     category_id,
     close_validity,
+    decode,
+    fill_missing,
     keep_latest,
     normalise_country,
     null_after,
@@ -27,7 +29,9 @@ from ledgerline.operators.cleanse import (
     remove_chars,
     repaired_amount,
     repaired_price,
+    stamp_load_time,
     strip_prefix,
+    trim_columns,
 )
 
 
@@ -49,16 +53,9 @@ def silver_customers(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame
         "cst_create_date",
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
     )
-    return latest.select(
-        "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        map_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
-        "cst_create_date",
-        load_stamp(load_time),
-    )
+    cleaned = trim_columns(latest, ["cst_firstname", "cst_lastname"])
+    cleaned = decode(decode(cleaned, "cst_marital_status", MARITAL_STATUS), "cst_gndr", GENDER_CODES)
+    return stamp_load_time(cleaned, load_time)
 
 
 def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
@@ -69,14 +66,14 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     and NULL for the current version; the end date sent by the source is
     ignored.
     """
-    dated = bronze.withColumn("_start", F.col("prd_start_dt").cast("date"))
+    dated = fill_missing(bronze, {"prd_cost": 0}).withColumn("_start", F.col("prd_start_dt").cast("date"))
     versions = close_validity(dated, "prd_key", "_start", "prd_id", "_end")
     return versions.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        "prd_cost",
         map_codes("prd_line", PRODUCT_LINES, default="na").alias("prd_line"),
         F.col("_start").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
@@ -84,20 +81,6 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     )
 
 
-SALES_COLUMNS = (
-    "sls_ord_num",
-    "sls_prd_key",
-    "sls_cust_id",
-    "sls_order_dt",
-    "sls_ship_dt",
-    "sls_due_dt",
-    "sls_sales",
-    "sls_quantity",
-    "sls_price",
-    "dwh_create_date",
-)
-
-
 def silver_sales(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     """Every order line with parsed dates and repaired amount and price.
 

@@ -45,17 +45,9 @@ DIM_PRODUCT_COLUMNS = (
     "product_line",
     "start_date",
 )
-FACT_COLUMNS = (
-    "order_number",
-    "product_key",
-    "customer_key",
-    "order_date",
-    "shipping_date",
-    "due_date",
-    "sales_amount",
-    "quantity",
-    "price",
-)
+def current_versions(df: DataFrame, end: str) -> DataFrame:
+    """Versions still valid: those without an end date."""
+    return df.where(F.col(end).isNull())
 
 
 def collapse_copies(df: DataFrame, count_name: str) -> DataFrame:
@@ -111,7 +103,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     product id (remaining columns break ties). A product number filed under
     two category ids keeps both rows.
     """
-    current = products.where(F.col("prd_end_dt").isNull()).withColumn("_k", text_key("cat_id"))
+    current = current_versions(products, "prd_end_dt").withColumn("_k", text_key("cat_id"))
     lookup = categories.select(text_key("id").alias("_k"), "cat", "subcat", "maintenance")
     joined = current.join(lookup, "_k", "left")
     rows = joined.select(

@@ -132,6 +132,3 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         """The current version of ``layer.name``."""
         return self.spark.table(f"{self.database(layer)}.{name}")
-
-    def has_table(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")

@@ -259,3 +259,12 @@ def test_checks_fire_on_dirty_rows(spark):
     assert lead == [" a"] and both == ["  ", " a", "a "]
     demo = spark.createDataFrame([(D(1910, 5, 5),), (D(1910, 5, 5),), (D(1950, 1, 1),), (None,)], "bdate DATE")
     assert [r.bdate for r in checks.check_date_range({"erp_cust_az12": demo}).collect()] == [D(1910, 5, 5)]
+
+
+def test_silver_outputs_have_declared_schemas(spark, data_dir):
+    from ledgerline.sources.extracts import read_sources
+    from ledgerline.sources.schemas import SILVER_SCHEMAS
+
+    tables = silver.silver_tables(read_sources(spark, f"{data_dir}/sf0.001"))
+    for name, df in tables.items():
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in SILVER_SCHEMAS[name]], name
