@@ -1,0 +1,25 @@
+"""Joins whose hot keys can be split across tasks.
+
+Adaptive execution splits an oversized join partition only on a side whose
+rows may be duplicated safely: either side of an inner join, but only the
+preserved side of an outer join. When the null-supplying side of a left join
+can hold a hot key, :func:`left_join_splittable` computes the same rows as
+an inner join (splittable on both sides) plus the left rows without a match
+(an anti join against the right side's distinct keys, which partial
+aggregation reduces map-side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")``, planned so a hot key on either side can be split."""
+    right_cols = [c for c in right.columns if c != key]
+    matched = left.join(right, key, "inner").select(*left.columns, *right_cols)
+    unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    )
+    return matched.unionByName(unmatched)

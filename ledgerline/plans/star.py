@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.exprs import text_key
+from ledgerline.operators.joins import left_join_splittable
 from ledgerline.operators.keys import dense_key, prefer_source
 
 DIM_CUSTOMER_COLUMNS = (
@@ -72,10 +73,11 @@ def dim_customers(
     c = customers.withColumn("_k", text_key("cst_key"))
     # Exact copies in the ERP tables are collapsed map-side before the join,
     # so a customer number repeated many times is not shuffled row by row;
-    # the copies come back after the join.
+    # the copies come back after the join. The joins themselves stay
+    # splittable when one customer number holds many distinct ERP rows.
     d = collapse_copies(demographics.select(text_key("cid").alias("_k"), "bdate", "gen"), "_dn")
     loc = collapse_copies(locations.select(text_key("cid").alias("_k"), "cntry"), "_ln")
-    joined = c.join(d, "_k", "left").join(loc, "_k", "left")
+    joined = left_join_splittable(left_join_splittable(c, d, "_k"), loc, "_k")
     copies = F.coalesce(F.col("_dn"), F.lit(1)) * F.coalesce(F.col("_ln"), F.lit(1))
     joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
     rows = joined.select(

@@ -45,3 +45,15 @@ def test_next_in_sequence_matches_lead_with_a_hot_key(spark):
     expected = df.withColumn("nt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "u")))
     cols = ["k", "t", "u", "nt"]
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in expected.select(*cols).collect())
+
+
+def test_splittable_left_join_equals_left_join(spark):
+    from ledgerline.operators.joins import left_join_splittable
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "k INT, l STRING")
+    # Key 3 is hot on the right; key 9 has no left partner; NULL keys never match.
+    right = spark.createDataFrame([(3, "x")] * 50 + [(3, "y"), (1, "z"), (9, "w"), (None, "n")], "k INT, r STRING")
+    got = left_join_splittable(left, right, "k")
+    expected = left.join(right, "k", "left")
+    assert got.columns == expected.columns
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
