@@ -268,3 +268,12 @@ def test_silver_outputs_have_declared_schemas(spark, data_dir):
     tables = silver.silver_tables(read_sources(spark, f"{data_dir}/sf0.001"))
     for name, df in tables.items():
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in SILVER_SCHEMAS[name]], name
+
+
+def test_star_invariants_hold(spark, data_dir):
+    from ledgerline import jobs
+
+    got = {r.invariant: (r.holds, r.detail) for r in jobs.star_schema_invariants(spark, f"{data_dir}/sf0.001").collect()}
+    for name in ("customer_keys_dense", "product_keys_dense", "fact_customer_keys_known", "fact_product_keys_known", "category_totals_add_up"):
+        assert got[name] == (True, 0), name
+    assert got["fact_covers_silver"][0]
