@@ -24,7 +24,7 @@ JOB_NAMES = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
-    and name not in {"bronze_tables", "silver_tables"}
+    and name not in {"bronze_tables", "silver_tables", "customer_dimension", "product_dimension"}
 )
 
 

@@ -8,7 +8,7 @@ to the session's warehouse under ``spark.checkpoint.dir`` and return what
 they wrote; the analytical jobs build the star schema in the same plan and
 return their result without writing.
 
-Results are reproducible: the reference date is :data:`ledgerline.AS_OF` and
+Results are reproducible: the as-of date is :data:`ledgerline.AS_OF` and
 the silver load time :data:`ledgerline.LOAD_TIME`.
 """
 
@@ -34,6 +34,16 @@ def star_schema(spark: SparkSession, source_dir: str, missing_gender: str = "na"
     return star.build_star(silver_tables(spark, source_dir), missing_gender)
 
 
+def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
     wh = Warehouse.for_session(spark)
     wh.replace_table(df, layer, name)
@@ -174,19 +184,19 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.distinct_countries(star_schema(spark, source_dir).customers)
+    return explore.distinct_countries(customer_dimension(spark, source_dir))
 
 
 def distinct_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.distinct_categories(star_schema(spark, source_dir).products)
+    return explore.distinct_categories(product_dimension(spark, source_dir))
 
 
 def distinct_subcategories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.distinct_subcategories(star_schema(spark, source_dir).products)
+    return explore.distinct_subcategories(product_dimension(spark, source_dir))
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.product_hierarchy(star_schema(spark, source_dir).products)
+    return explore.product_hierarchy(product_dimension(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,7 +204,7 @@ def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customer_age_range(star_schema(spark, source_dir).customers, AS_OF)
+    return explore.customer_age_range(customer_dimension(spark, source_dir), AS_OF)
 
 
 def sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +216,7 @@ def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.product_counts(star_schema(spark, source_dir).products)
+    return explore.product_counts(product_dimension(spark, source_dir))
 
 
 def customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,19 +230,19 @@ def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_country(star_schema(spark, source_dir).customers)
+    return explore.customers_by_country(customer_dimension(spark, source_dir))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_gender(star_schema(spark, source_dir).customers)
+    return explore.customers_by_gender(customer_dimension(spark, source_dir))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.products_by_category(star_schema(spark, source_dir).products)
+    return explore.products_by_category(product_dimension(spark, source_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.avg_cost_by_category(star_schema(spark, source_dir).products)
+    return explore.avg_cost_by_category(product_dimension(spark, source_dir))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +340,7 @@ def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.cost_segments(star_schema(spark, source_dir).products)
+    return analytics.cost_segments(product_dimension(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
