@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Layer loads submit one job per table from parallel threads; fair
+    # scheduling lets small tables finish while a large one is still running.
+    "spark.scheduler.mode": "FAIR",
 }
 
 

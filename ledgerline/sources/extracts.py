@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.sources.schemas import BRONZE_SCHEMAS, CSV_LAYOUT, EXTRACTS
@@ -35,13 +36,19 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
     ``fmt="csv"`` reads header-plus-rows text files (LF or CRLF line ends),
     binding fields by position and failing on the first malformed row.
-    ``fmt="parquet"`` reads typed files, selecting the declared columns with the
-    declared types.
+    ``fmt="parquet"`` reads typed files and binds their columns by position to
+    the declared names and types; a file with another number of columns is
+    rejected.
     """
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        raw = spark.read.parquet(path)
+        if len(raw.columns) != len(schema.fields):
+            raise ValueError(f"{path}: {len(raw.columns)} columns, the declared schema has {len(schema.fields)}")
+        return raw.select(
+            *[F.col(f"`{name}`").cast(field.dataType).alias(field.name) for name, field in zip(raw.columns, schema.fields)]
+        )
     raise ValueError(f"unsupported extract format: {fmt!r}")
 
 
