@@ -81,3 +81,30 @@ def test_failed_load_keeps_previous_version_and_is_audited(spark, data_dir, scra
     assert wh.table("bronze", "erp_loc_a101").count() == before
     failed = wh.table("audit", "load_audit").where(F.col("status") == "failed").collect()
     assert len(failed) == 1 and failed[0].table_name == "erp_loc_a101" and failed[0].error
+
+
+def test_parquet_extract_binds_by_position(spark, scratch):
+    path = os.path.join(scratch, "locations")
+    # Column names differ from the declared ones; only their order counts.
+    spark.createDataFrame([("CU-1", " de"), ("CU-2", None)], "CUSTOMER STRING, COUNTRY STRING").write.parquet(path)
+    df = read_extract(spark, path, BRONZE_SCHEMAS["erp_loc_a101"], "parquet")
+    assert df.columns == ["cid", "cntry"]
+    assert sorted(tuple(r) for r in df.collect() if r.cntry) == [("CU-1", " de")]
+    wrong = os.path.join(scratch, "wrong")
+    spark.createDataFrame([("a",)], "only STRING").write.parquet(wrong)
+    with pytest.raises(ValueError):
+        read_extract(spark, wrong, BRONZE_SCHEMAS["erp_loc_a101"], "parquet")
+
+
+def test_refresh_restarted_after_a_stop_equals_a_clean_run(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    clean = Warehouse(spark, os.path.join(scratch, "clean"), namespace="t_clean")
+    loads.refresh_warehouse(clean, source)
+    restarted = Warehouse(spark, os.path.join(scratch, "restarted"), namespace="t_restart")
+    stopped = loads.LoadAudit(restarted)
+    loads.load_bronze(stopped, source)
+    loads.load_silver(stopped)
+    loads.refresh_warehouse(restarted, source)
+    for layer, names in (("bronze", EXTRACTS), ("silver", EXTRACTS), ("gold", ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products"))):
+        for name in names:
+            assert same_bag(spark_rows(restarted.table(layer, name)), spark_rows(clean.table(layer, name))), (layer, name)
