@@ -1,0 +1 @@
+"""Incremental variants of the sales jobs on Structured Streaming."""

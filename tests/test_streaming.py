@@ -46,3 +46,22 @@ def test_stream_sales_by_day_equals_batch(spark, data_dir, scratch):
     )
     got = spark_rows(wh.table("gold", "sales_by_day"))
     assert same_bag(got, spark_rows(analytics.sales_by_day(st.fact)))
+
+
+def test_stream_silver_sales_from_csv_files(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "silver", "ckpt"))
+    os.makedirs(landing)
+    rows = spark_rows(spark.read.parquet(f"{source}/crm_sales_details.parquet"))
+    half = len(rows) // 2
+    for wave, part in enumerate((rows[:half], rows[half:])):
+        with open(os.path.join(landing, f"sales_{wave}.csv"), "w", newline="") as out:
+            out.write("SLS_ORD_NUM,SLS_PRD_KEY,SLS_CUST_ID,SLS_ORDER_DT,SLS_SHIP_DT,SLS_DUE_DT,SLS_SALES,SLS_QUANTITY,SLS_PRICE\r\n")
+            for row in part:
+                out.write(",".join("" if v is None else str(v) for v in row) + "\r\n")
+        sales.stream_silver_sales(spark, landing, target, ckpt, fmt="csv").awaitTermination()
+    raw = read_sources(spark, source)["crm_sales_details"]
+    # Empty text fields read back as NULL in the CSV format.
+    nulled = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes])
+    expected = silver.silver_sales(nulled)
+    assert same_bag(spark_rows(spark.read.parquet(target)), spark_rows(expected))
