@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from ledgerline.session import build_session
+from ledgerline.sources.warehouse import shared_dir
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +18,8 @@ def spark():
         conf={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
@@ -32,6 +31,6 @@ def data_dir() -> str:
 @pytest.fixture
 def scratch(spark) -> str:
     """A fresh folder for one test, under the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    base = shared_dir(spark).removeprefix("file:")
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="test-", dir=base)
