@@ -4,9 +4,9 @@ Any sketch that turns a set into a list of buckets can be used; similar sets
 must share at least one bucket with near certainty. Sets that are equal are
 merged first, so copies cost nothing. Within a bucket, candidates form stars:
 one document is compared with all others, which keeps their number linear.
-Links are confirmed on the full sets. Where a bucket still holds documents of
-different groups, more centres follow, those with most links first, until no
-pair in it can join two groups any more; so no link is lost to the stars.
+Links are confirmed on the full sets. Where a bucket then still holds documents
+of different groups, those outside its largest group are compared with all the
+others, so no link is lost to the stars.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
@@ -23,6 +23,7 @@ from ledgerline.llm.components import connected
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.words import GOLDEN, U64, mix, shingles, slices, utf8, words
 
+SWEEP = 1 << 20
 Sketch = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -100,38 +101,66 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(rows, fields(joined, "a", "b"))
 
 
-def star_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of each bucket's centres with its members of other groups, if their sizes allow a link."""
-    centre = centres.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "component")])
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of each bucket's first document with its others, if their sizes allow a link."""
+    centre = members.where("row = least").select("bucket", F.col("size").alias("_size"))
     sizes = 100 * F.least("size", "_size") >= percent * F.greatest("size", "_size")
-    pairs = members.join(centre, "bucket").where(sizes & (F.col("component") != F.col("_component")))
-    return pairs.select(F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")).distinct()
+    pairs = members.where("row > least").join(centre, "bucket").where(sizes)
+    return pairs.select(F.col("least").alias("a"), F.col("row").alias("b")).distinct()
+
+
+def sweep(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that the stars missed, found within buckets without pairing their documents.
+
+    ``members`` has bucket, row, size and component. In a bucket with several
+    groups, each document outside the largest one is compared with all at
+    once. Both sides are cut into blocks of about ``SWEEP`` shingles, so a
+    task's memory and the rows it reads stay bounded, however large a bucket is.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
+    whole = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("rows").alias("rows"), F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"))
+    # In a bucket of two, the star has compared them.
+    whole = whole.where("parts > 1 and rows > 2").select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("all") / SWEEP).cast("int").alias("down"), F.ceil((F.col("all") - F.col("main.size")) / SWEEP).cast("int").alias("across"))
+    rest = members.join(whole, "bucket").join(sets, "row")
+    block, every = (lambda n: F.array(F.pmod(F.hash("row"), F.col(n)))), (lambda n: F.sequence(F.lit(0), F.col(n) - 1))
+    grid = lambda rows, i, j, late: rows.withColumn("i", F.explode(i)).withColumn("j", F.explode(j)).select("bucket", "i", "j", "row", "component", "shingles", F.lit(late).alias("late"))
+    cells = grid(rest, block("down"), every("across"), False).union(grid(rest.where("component <> main"), every("down"), block("across"), True))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        late = cell.column("late").to_numpy()
+        rows, group = cell.column("row").to_numpy(), cell.column("component").to_numpy()
+        content = [np.frombuffer(x.as_buffer(), U64) for x in cell.column("shingles")]
+        all_, few = np.flatnonzero(~late), np.flatnonzero(late)
+        found: list[tuple[int, int]] = []
+        if len(all_) and len(few):
+            lengths = np.array([len(content[i]) for i in all_])
+            known, at = np.unique(np.concatenate([content[i] for i in all_]), return_inverse=True)
+            begins = np.cumsum(lengths) - lengths
+            marks = np.zeros(len(known), np.int32)
+            for i in few:
+                place = np.minimum(np.searchsorted(known, content[i]), len(known) - 1)
+                place = place[known[place] == content[i]]
+                marks[place] = 1
+                common = np.add.reduceat(marks[at], begins)
+                marks[place] = 0
+                close = 100 * common >= percent * (lengths + len(content[i]) - common)
+                found += [(int(rows[i]), int(x)) for x in rows[all_[close & (group[all_] != group[i])]]]
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return cells.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def groups(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all distinct sets that are linked with a smaller one."""
     buckets = classes.select("row", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least < most")
-    members = buckets.join(shared.select("bucket", "least"), "bucket").withColumn("component", F.col("row")).checkpoint()
+    members = buckets.join(shared.select("bucket", "least"), "bucket").checkpoint()
     sets = full_sets(docs, classes.join(members.select("row").distinct(), "row", "left_semi").select("row", "doc_id", "text_hash"), size)
-    links = confirmed(star_pairs(members, members.where("row = least"), percent), sets, percent).checkpoint()
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    degree = ends.groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    members = members.join(degree.withColumnRenamed("node", "row"), "row", "left").select("bucket", "row", "size", F.coalesce("links", F.lit(0)).alias("links"))
-    members = members.checkpoint()
-    centres = 1
-    while True:
-        found = connected(links)
-        labelled = members.join(found.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-        open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count(F.lit(1)).alias("rows"))
-        open_buckets = open_buckets.where((F.col("c") < F.col("d")) & (F.col("rows") > centres + 1)).select("bucket").checkpoint()
-        if open_buckets.isEmpty():
-            return found
-        centres *= 8
-        rest = labelled.join(open_buckets, "bucket").checkpoint()
-        most = Window.partitionBy("bucket").orderBy(F.col("links").desc(), "row")
-        first = rest.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= centres)
-        links = links.union(confirmed(star_pairs(rest, first, percent), sets, percent)).checkpoint()
+    links = confirmed(star_pairs(members, percent), sets, percent).checkpoint()
+    found = connected(links)
+    labelled = members.join(found.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+    more = sweep(labelled, sets, percent).distinct().checkpoint()
+    return found if more.isEmpty() else connected(links.union(more))
 
 
 def similar_documents(docs: DataFrame, sketch: Sketch, size: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
