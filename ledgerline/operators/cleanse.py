@@ -87,7 +87,7 @@ def close_validity(df: DataFrame, key: str, start: str, tie_break: str, name: st
     (:func:`~ledgerline.operators.sequence.next_in_sequence`).
     """
     following = next_in_sequence(df, key, [start, tie_break], start, "_next_start")
-    return following.withColumn(name, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
+    return following.withColumn(name, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 
 def parse_int_date(c: str) -> Column:

@@ -27,11 +27,13 @@ def dense_key(df: DataFrame, order: Sequence[Column], name: str, slices: int | N
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Rows equal on every sort column get a random last sort value, so a mass
-    # of identical rows is spread over several slices instead of one.
+    # Rows equal on every sort column are told apart by a number, so a mass of
+    # identical rows is spread over several slices instead of one. It is
+    # written first: a task that runs again must find the same numbers.
     spread = [*order, F.col("_tie")]
     ranged = (
-        df.withColumn("_tie", F.rand(17))
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .repartitionByRange(n, *spread)
         .sortWithinPartitions(*spread)
         .withColumn("_slice", F.spark_partition_id())

@@ -33,7 +33,8 @@ def next_in_sequence(
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id())
+    # Both uses below must see the same slices, so they are materialised once.
+    ranged = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
     in_slice = Window.partitionBy("_slice", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn("_next", F.lead(value).over(in_slice)).withColumn(

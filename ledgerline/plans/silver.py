@@ -66,8 +66,7 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     and NULL for the current version; the end date sent by the source is
     ignored.
     """
-    dated = fill_missing(bronze, {"prd_cost": 0}).withColumn("_start", F.col("prd_start_dt").cast("date"))
-    versions = close_validity(dated, "prd_key", "_start", "prd_id", "_end")
+    versions = close_validity(fill_missing(bronze, {"prd_cost": 0}), "prd_key", "prd_start_dt", "prd_id", "_end")
     return versions.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
@@ -75,7 +74,7 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
         "prd_nm",
         "prd_cost",
         map_codes("prd_line", PRODUCT_LINES, default="na").alias("prd_line"),
-        F.col("_start").alias("prd_start_dt"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
         load_stamp(load_time),
     )

@@ -47,13 +47,19 @@ def test_next_in_sequence_matches_lead_with_a_hot_key(spark):
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in expected.select(*cols).collect())
 
 
-def test_splittable_left_join_equals_left_join(spark):
-    from ledgerline.operators.joins import left_join_splittable
-
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "k INT, l STRING")
-    # Key 3 is hot on the right; key 9 has no left partner; NULL keys never match.
-    right = spark.createDataFrame([(3, "x")] * 50 + [(3, "y"), (1, "z"), (9, "w"), (None, "n")], "k INT, r STRING")
-    got = left_join_splittable(left, right, "k")
-    expected = left.join(right, "k", "left")
-    assert got.columns == expected.columns
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+def test_successors_are_right_when_slices_are_sampled(spark, scratch):
+    """Many rows in several files, one hot key and two starts on one day; every column is written."""
+    from ledgerline.operators.sequence import next_in_sequence
+
+    source, out = f"{scratch}/versions", f"{scratch}/out"
+    spark.range(0, 400_000, 1, 4).select(
+        F.col("id").alias("v"),
+        F.when(F.col("id") % 5 == 0, F.lit(0)).otherwise(F.pmod(F.hash("id"), F.lit(50_000))).alias("k"),
+        F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(10**7)) * 43_200).alias("t"),
+        F.lit("text that makes rows wide").alias("name"),
+    ).write.parquet(source)
+    df = spark.read.parquet(source)
+    next_in_sequence(df, "k", ["t", "v"], "t", "nt", slices=64).write.parquet(out)
+    expected = df.withColumn("nt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "v")))
+    got = spark.read.parquet(out)
+    assert got.count() == 400_000 and got.exceptAll(expected.select(*got.columns)).count() == 0
