@@ -111,7 +111,8 @@ class Warehouse:
         full_name = f"{self.database(layer)}.{name}"
         ident = self.identifier(layer, name)
         if self.spark.catalog.tableExists(full_name):
-            if self.spark.table(full_name).schema == df.schema:
+            # The catalog reports every column as nullable, so only names and types are compared.
+            if self.spark.table(full_name).dtypes == df.dtypes:
                 self.spark.sql(f"ALTER TABLE {ident} SET LOCATION {_quote_path(path)}")
                 self.spark.sql(f"REFRESH TABLE {ident}")
                 return

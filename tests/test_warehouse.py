@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -17,6 +19,25 @@ def test_replace_switches_versions_and_keeps_old_ones(spark, scratch):
     assert sorted(r.id for r in spark.sql(f"SELECT id FROM {wh.identifier('silver', 't')}").collect()) == [2, 3]
 
 
+def test_a_stop_at_the_switch_keeps_the_old_version(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_stop")
+    # A literal column can't be NULL, which the catalog doesn't keep.
+    rows = lambda n: spark.range(n).selectExpr("id", "'x' AS code")
+    wh.replace_table(rows(1), "gold", "t")
+    run = spark.sql
+
+    def stop(statement, *args, **kwargs):
+        if not statement.startswith("CREATE DATABASE"):
+            raise RuntimeError("stopped")
+        return run(statement, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", stop)
+    with pytest.raises(RuntimeError):
+        wh.replace_table(rows(2), "gold", "t")
+    monkeypatch.undo()
+    assert wh.table("gold", "t").count() == 1
+
+
 def test_replace_with_a_new_schema(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_schema")
     wh.replace_table(spark.createDataFrame([(1,)], "id INT"), "gold", "t")
