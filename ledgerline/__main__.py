@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from datetime import datetime
+from datetime import date, datetime
 
 from ledgerline import AS_OF, jobs
 from ledgerline.plans import loads
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--source", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    refresh.add_argument("--as-of", default=AS_OF)
+    refresh.add_argument("--as-of", default=date.today().isoformat(), help="defaults to today")
     refresh.add_argument("--load-time", default=None, help="defaults to now")
     run = sub.add_parser("run", help="run one job over Parquet extracts and write its result")
     run.add_argument("job", choices=JOB_NAMES)

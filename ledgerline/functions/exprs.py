@@ -99,10 +99,11 @@ def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
     ``0.07%``); a NULL share gives ``%``. Decimal arithmetic keeps the rounding
     exact for totals of any size.
     """
-    share = F.round(
-        _col(part).cast("decimal(38,0)") * F.lit(100) / F.nullif(_col(whole), F.lit(0)).cast("decimal(38,0)"),
-        2,
-    )
-    text = share.cast("decimal(38,2)").cast("string")
+    numerator, divisor = _col(part).cast("decimal(28,0)"), F.nullif(_col(whole), F.lit(0)).cast("decimal(28,0)")
+    # Twice the hundredths plus one half, cut to a whole number: rounded once, half away from zero.
+    doubled = F.abs(numerator) * F.lit(20000) + F.abs(divisor)
+    hundredths = (doubled - doubled % (F.abs(divisor) * 2)) / (F.abs(divisor) * 2)
+    sign = F.when((numerator < 0) != (divisor < 0), F.lit(-1)).otherwise(F.lit(1))
+    text = (sign * hundredths.cast("decimal(28,0)") / F.lit(100)).cast("decimal(38,2)").cast("string")
     text = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return concat_text(text, F.lit("%"))

@@ -34,14 +34,14 @@ def star_schema(spark: SparkSession, source_dir: str, missing_gender: str = "na"
     return star.build_star(silver_tables(spark, source_dir), missing_gender)
 
 
-def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_dimension(spark: SparkSession, source_dir: str, keyed: bool = False) -> DataFrame:
     s = silver_tables(spark, source_dir)
-    return star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], keyed=keyed)
 
 
-def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_dimension(spark: SparkSession, source_dir: str, keyed: bool = False) -> DataFrame:
     s = silver_tables(spark, source_dir)
-    return star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], keyed=keyed)
 
 
 def _publish(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ def cost_band(cost: Column) -> Column:
 def cost_segments(products: DataFrame) -> DataFrame:
     """Products per cost band, largest band first."""
     counted = products.groupBy(cost_band(F.col("cost")).alias("cost_range")).agg(
-        F.count("product_key").alias("total_products")
+        F.count(F.lit(1)).alias("total_products")
     )
     return counted.orderBy(F.desc("total_products"), "cost_range")
 

@@ -105,7 +105,7 @@ def order_counts(fact: DataFrame) -> DataFrame:
 def product_counts(products: DataFrame) -> DataFrame:
     """Products in the dimension, and distinct product names."""
     return products.agg(
-        F.count("product_key").alias("total_products"), F.count_distinct("product_name").alias("distinct_products")
+        F.count(F.lit(1)).alias("total_products"), F.count_distinct("product_name").alias("distinct_products")
     )
 
 
@@ -145,15 +145,15 @@ def _as_rows(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def customers_by_country(customers: DataFrame) -> DataFrame:
-    return magnitude(customers, ["country"], F.count("customer_key"), "total_customers")
+    return magnitude(customers, ["country"], F.count(F.lit(1)), "total_customers")
 
 
 def customers_by_gender(customers: DataFrame) -> DataFrame:
-    return magnitude(customers, ["gender"], F.count("customer_key"), "total_customers")
+    return magnitude(customers, ["gender"], F.count(F.lit(1)), "total_customers")
 
 
 def products_by_category(products: DataFrame) -> DataFrame:
-    return magnitude(products, ["category"], F.count("product_key"), "total_products")
+    return magnitude(products, ["category"], F.count(F.lit(1)), "total_products")
 
 
 def avg_cost_by_category(products: DataFrame) -> DataFrame:

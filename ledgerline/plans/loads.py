@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,10 +158,14 @@ def refresh_warehouse(
     source_dir: str,
     fmt: str = "parquet",
     layout: dict[str, str] | None = None,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     load_time: str = LOAD_TIME,
 ) -> LoadAudit:
-    """Extracts to bronze, silver and gold, in that order, with the audit persisted."""
+    """Extracts to bronze, silver and gold, in that order, with the audit persisted.
+
+    ``as_of``, the date that ages and future dates are judged by, defaults to today.
+    """
+    as_of = as_of or date.today().isoformat()
     audit = LoadAudit(warehouse)
     load_bronze(audit, source_dir, fmt, layout)
     load_silver(audit, as_of, load_time)

@@ -14,11 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.exprs import text_key
-from ledgerline.operators.joins import left_join_splittable
 from ledgerline.operators.keys import dense_key, prefer_source
 
 DIM_CUSTOMER_COLUMNS = (
@@ -56,11 +55,19 @@ def collapse_copies(df: DataFrame, count_name: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def repeat_rows(df: DataFrame, times: Column, block: int = 4096) -> DataFrame:
+    """Each row ``times`` times, made from arrays of at most ``block`` numbers or blocks."""
+    blocks = df.withColumn("_times", times).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_times") - 1) / block).cast("int"))))
+    inner = F.least(F.lit(block), F.col("_times") - F.col("_block") * block).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), inner))).drop("_times", "_block", "_copy")
+
+
 def dim_customers(
     customers: DataFrame,
     demographics: DataFrame,
     locations: DataFrame,
     missing_gender: str = "na",
+    keyed: bool = True,
 ) -> DataFrame:
     """Customer dimension over silver customers, demographics and locations.
 
@@ -68,18 +75,19 @@ def dim_customers(
     value, then ``n/a``. The default marker ``na`` never occurs in silver
     data, so by default the CRM value always wins; ``missing_gender="n/a"``
     lets the ERP gender fill in unknown CRM genders. ``customer_key`` numbers
-    the rows 1..N by customer id (remaining columns break ties).
+    the rows 1..N by customer id (remaining columns break ties); without
+    ``keyed`` the column is left out, and with it the work of numbering.
     """
     c = customers.withColumn("_k", text_key("cst_key"))
     # Exact copies in the ERP tables are collapsed map-side before the join,
     # so a customer number repeated many times is not shuffled row by row;
-    # the copies come back after the join. The joins themselves stay
-    # splittable when one customer number holds many distinct ERP rows.
+    # the copies come back after the join. What remains of a customer number
+    # are its distinct birth dates, genders and countries, which are few.
     d = collapse_copies(demographics.select(text_key("cid").alias("_k"), "bdate", "gen"), "_dn")
     loc = collapse_copies(locations.select(text_key("cid").alias("_k"), "cntry"), "_ln")
-    joined = left_join_splittable(left_join_splittable(c, d, "_k"), loc, "_k")
+    joined = c.join(d, "_k", "left").join(loc, "_k", "left")
     copies = F.coalesce(F.col("_dn"), F.lit(1)) * F.coalesce(F.col("_ln"), F.lit(1))
-    joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
+    joined = repeat_rows(joined, copies)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -92,18 +100,20 @@ def dim_customers(
         F.col("cst_create_date").alias("create_date"),
         F.col("cst_gndr").alias("_crm_gender"),
     )
+    if not keyed:
+        return rows.drop("_crm_gender")
     # Keys do not depend on the gender rule: ties are broken on the CRM gender.
     tie_break = ["_crm_gender" if c == "gender" else c for c in DIM_CUSTOMER_COLUMNS[1:]]
     order = [F.col(c).asc_nulls_first() for c in tie_break]
     return dense_key(rows, order, "customer_key").drop("_crm_gender")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def dim_products(products: DataFrame, categories: DataFrame, keyed: bool = True) -> DataFrame:
     """Product dimension: current versions with their category attributes.
 
     ``product_key`` numbers the rows 1..N by start date, product number and
     product id (remaining columns break ties). A product number filed under
-    two category ids keeps both rows.
+    two category ids keeps both rows. Without ``keyed`` the rows have no number.
     """
     current = current_versions(products, "prd_end_dt").withColumn("_k", text_key("cat_id"))
     lookup = categories.select(text_key("id").alias("_k"), "cat", "subcat", "maintenance")
@@ -120,6 +130,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+    if not keyed:
+        return rows
     leading = ["start_date", "product_number", "product_id"]
     rest = [c for c in DIM_PRODUCT_COLUMNS[1:] if c not in leading]
     order = [F.col(c).asc_nulls_first() for c in leading + rest]

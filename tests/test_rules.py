@@ -277,3 +277,17 @@ def test_star_invariants_hold(spark, data_dir):
     for name in ("customer_keys_dense", "product_keys_dense", "fact_customer_keys_known", "fact_product_keys_known", "category_totals_add_up"):
         assert got[name] == (True, 0), name
     assert got["fact_covers_silver"][0]
+
+
+def test_percent_text_rounds_once(spark):
+    df = spark.createDataFrame([(1234499999, 10**10), (1234500000, 10**10), (1234500001, 10**10), (-1234500000, 10**10), (None, 5), (5, 0)], "p BIGINT, w BIGINT")
+    got = [r.t for r in df.select(percent_text("p", "w").alias("t")).collect()]
+    assert got == ["12.34%", "12.35%", "12.35%", "-12.35%", "%", "%"]
+
+
+def test_cost_segments_count_products_by_band(spark):
+    from ledgerline.plans.analytics import cost_segments
+
+    costs = [0, 99, 100, 500, 501, 1000, 1001, 5000, 7000, None]
+    got = cost_segments(spark.createDataFrame([(c,) for c in costs], "cost INT")).collect()
+    assert {tuple(r) for r in got} == {("BELOW 100", 2), ("100 - 500", 2), ("500 - 1000", 2), ("Above 1000", 4)}
