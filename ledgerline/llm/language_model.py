@@ -76,10 +76,19 @@ def word_counts(source: DataFrame) -> DataFrame:
 
 
 def known_words(counts: DataFrame) -> Known:
-    """The ``FREQUENT`` most frequent words and the totals per class, all of bounded size."""
-    frequent = counts.where("word <> 0").orderBy(F.col("times").desc(), "word").limit(FREQUENT).toArrow()
+    """The most frequent words, ``FREQUENT`` at most, and the totals per class, all of bounded size."""
+    # Numbers of words by size of their count, in steps of an eighth of a power of two.
+    step = F.floor(F.log2("times") * 8)
+    sizes = counts.where("word <> 0").groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words"), F.min("times").alias("least")).collect()
+    least, taken = None, 0
+    for row in sorted(sizes, key=lambda r: -r["step"]):
+        taken += row["words"]
+        if taken > FREQUENT:
+            break
+        least = row["least"]
+    frequent = counts.where(F.col("word") != 0).where(F.col("times") >= least if least else F.lit(False)).toArrow()
     hashes, times, classes = (frequent.column(c).to_numpy() for c in ("word", "times", "ending"))
-    rank = np.argsort(-times, kind="stable")
+    rank = np.lexsort((hashes, -times))
     classes = classes.astype(np.int64)
     classes[rank[:OWN]] = np.arange(len(rank[:OWN]))
     # Each class has one more share, for all words that training never saw.

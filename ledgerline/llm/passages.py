@@ -50,7 +50,8 @@ def seeds(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     used = np.flatnonzero(around[apart - side] == hashes)
     text = np.searchsorted(bounds, used, "right")
     # In runs of equal seeds, as in a word repeated on and on, the first is enough.
-    same = np.concatenate(([False], (hashes[used][1:] == hashes[used][:-1]) & (text[1:] == text[:-1])))
+    same = np.zeros(len(used), bool)
+    same[1:] = (hashes[used][1:] == hashes[used][:-1]) & (text[1:] == text[:-1])
     return used[~same]
 
 
