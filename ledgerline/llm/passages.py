@@ -24,7 +24,8 @@ from ledgerline.llm.words import U64, ragged, shingles, slices, utf8, words
 
 SEED_WORDS = 8
 SPARSITY = 16
-GAP = 40
+# Two seeds on either side of a changed word are up to 40 words apart.
+GAP = 48
 BLOCK = 64
 NONE = np.iinfo(np.uint64).max
 
@@ -77,8 +78,8 @@ def chain(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
     """Chains of matches that go forward in both texts, each match behind its best predecessor.
 
     A Fenwick tree over the positions in the source keeps, for every prefix,
-    the match with the best score so far; scores fall by half a point per word
-    of a gap. Chains are cut at gaps of more than ``GAP`` words.
+    the match with the best score so far; scores fall by a tenth of a point per
+    word of a gap. Chains are cut at gaps of more than ``GAP`` words.
     """
     order = np.lexsort((source, at))
     ranks = np.unique(source, return_inverse=True)[1] + 1
@@ -90,12 +91,12 @@ def chain(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
         while node > 0:
             best = max(best, tree[node])
             node &= node - 1
-        score, j = best[0] - 0.25 * (a + b), best[1]
+        score, j = best[0] - 0.05 * (a + b), best[1]
         if j >= 0 and score > 0:
             before[i] = j
         else:
             score = 0.0
-        value = (score + SEED_WORDS + 0.25 * (a + b), i)
+        value = (score + SEED_WORDS + 0.05 * (a + b), i)
         node = rank
         while node < len(tree):
             tree[node] = max(tree[node], value)
