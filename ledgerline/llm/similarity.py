@@ -144,7 +144,9 @@ def sweep(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 common = np.add.reduceat(marks[at], begins)
                 marks[place] = 0
                 close = 100 * common >= percent * (lengths + len(content[i]) - common)
-                found += [(int(rows[i]), int(x)) for x in rows[all_[close & (group[all_] != group[i])]]]
+                linked = all_[close & (group[all_] != group[i])]
+                # One link to each group joins it as well as all would.
+                found += [(int(rows[i]), int(x)) for x in rows[linked[np.unique(group[linked], return_index=True)[1]]]]
         return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return cells.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
