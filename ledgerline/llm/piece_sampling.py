@@ -24,13 +24,18 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.tokens import TokenStore
-from ledgerline.llm.words import slices
+from ledgerline.llm.words import U64, ragged, slices
 
 PIECES = "piece_bpe_32k.model"
 # No piece reaches over the end of a word or a line, so these parts can be merged one by one.
 PARTS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 VARIANTS = 8
+# Parts of up to so many characters are merged many at once, so many to a block.
+SHORT = 40
+BLOCK = 1 << 15
 MASK = (1 << 64) - 1
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xFF51AFD7ED558CCD)
+NEVER = np.iinfo(np.int64).max
 _open: dict[bytes, "Pieces"] = {}
 
 
@@ -58,6 +63,25 @@ class Pieces:
                 self.ranks[piece] = -model.get_score(i)
                 self.values.append(piece.encode())
         self.store = TokenStore()
+        self.pair_up()
+
+    def pair_up(self) -> None:
+        """Tables for merging by number: a symbol for each character, and the piece that two symbols make.
+
+        Symbols are piece ids; characters that are no piece of their own come after these.
+        """
+        others = sorted({c for piece in self.ids for c in piece} - self.ids.keys())
+        symbols = self.ids | {c: len(self.values) + i for i, c in enumerate(others)}
+        self.unknown = len(self.values) + len(others)
+        self.symbols = np.full(0x110000, self.unknown, np.int64)
+        for c, symbol in symbols.items():
+            if len(c) == 1:
+                self.symbols[ord(c)] = symbol
+        self.order = np.zeros(len(self.values), np.int64)
+        self.order[list(self.ids.values())] = np.unique([self.ranks[x] for x in self.ids], return_inverse=True)[1]
+        halves = ((symbols.get(x[:i]), symbols.get(x[i:]), made) for x, made in self.ids.items() for i in range(1, len(x)))
+        pairs = np.array([(a * (self.unknown + 1) + b, made) for a, b, made in halves if a is not None and b is not None], np.int64).reshape(-1, 2)
+        self.pairs, self.made = pairs[np.argsort(pairs[:, 0])].T.copy()
 
     def merge(self, part: str, key: int, dropout: int) -> list[int]:
         """The ids of a part's pieces.
@@ -74,7 +98,7 @@ class Pieces:
             _, begin, middle, end = heappop(agenda)
             if ends[begin] != middle or ends[middle] != end:
                 continue
-            if dropout and ((key ^ (begin * 0x9E3779B97F4A7C15 + middle * 0xC2B2AE3D27D4EB4F + end * 0x165667B19E3779F9)) * 0xFF51AFD7ED558CCD & MASK) >> 32 < dropout:
+            if dropout and ((key ^ (begin * FACTORS[0] + middle * FACTORS[1] + end * FACTORS[2])) * FACTORS[3] & MASK) >> 32 < dropout:
                 continue
             ends[begin], ends[middle], starts[end] = end, 0, begin
             before = starts[begin]
@@ -89,13 +113,93 @@ class Pieces:
             at = ends[at]
         return out
 
+    def merge_short(self, points: np.ndarray, keys: np.ndarray, dropout: int) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`merge` for parts of one length at once: all ids, and how many each part has.
+
+        ``points`` has a row of code points for each part. In each step every
+        part makes its best merge that isn't skipped; ``agenda`` has, at the
+        place where the left piece begins, the rank of each possible merge.
+        """
+        count, width = points.shape
+        symbols = np.concatenate((self.symbols[points], np.full((count, 1), self.unknown)), 1)
+        ends = np.tile(np.arange(1, width + 2), (count, 1))
+        starts = ends - 2
+        agenda = np.full((count, width), NEVER)
+        merged = np.zeros((count, width), np.int64)
+
+        def propose(row: np.ndarray, begin: np.ndarray, middle: np.ndarray) -> None:
+            pair = symbols[row, begin] * (self.unknown + 1) + symbols[row, middle]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            known = self.pairs[at] == pair
+            if dropout:
+                place = begin.astype(U64) * U64(FACTORS[0]) + middle.astype(U64) * U64(FACTORS[1]) + ends[row, middle].astype(U64) * U64(FACTORS[2])
+                known &= ((keys[row] ^ place) * U64(FACTORS[3])) >> U64(32) >= U64(dropout)
+            made = self.made[at]
+            agenda[row, begin] = np.where(known, self.order[made] * width + begin, NEVER)
+            merged[row, begin] = made
+
+        row, begin = (x.ravel() for x in np.indices((count, width)))
+        propose(row, begin, begin + 1)
+        row = np.arange(count)
+        while len(row):
+            begin = agenda[row].argmin(1)
+            more = agenda[row, begin] < NEVER
+            row, begin = row[more], begin[more]
+            middle = ends[row, begin]
+            end = ends[row, middle]
+            symbols[row, begin], symbols[row, middle] = merged[row, begin], -1
+            agenda[row, middle] = NEVER
+            ends[row, begin], starts[row, end] = end, begin
+            propose(row, begin, end)
+            before = starts[row, begin]
+            inner = before >= 0
+            propose(row[inner], before[inner], begin[inner])
+        left = symbols[:, :width]
+        whole = left < len(self.values)
+        spelled = points[~whole]
+        sizes = (left >= 0).astype(np.int64)
+        sizes[~whole] += (spelled > 0x7F).astype(np.int64) + (spelled > 0x7FF) + (spelled > 0xFFFF)
+        places = (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape)
+        ids = np.empty(sizes.sum(), np.uint32)
+        whole &= left >= 0
+        ids[places[whole]] = left[whole]
+        spelling = spelled.astype("<u4").tobytes().decode("utf-32-le").encode()
+        rest = left >= len(self.values)
+        ids[ragged(places[rest], sizes[rest])] = np.array(self.bytes, np.uint32)[np.frombuffer(spelling, np.uint8)]
+        return ids, sizes.sum(1)
+
+    def merge_all(self, parts: list[str], keys: np.ndarray, dropout: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after the other, and how many each has."""
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        points = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")
+        first = np.cumsum(lengths) - lengths
+        order = np.argsort(lengths, kind="stable")
+        found = []
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            width = int(lengths[group[0]])
+            for at in range(0, len(group), BLOCK):
+                block = group[at : at + BLOCK]
+                if width <= SHORT:
+                    found.append((block, *self.merge_short(points[first[block, None] + np.arange(width)], keys[block], dropout)))
+                else:
+                    ids = [self.merge(parts[i], int(keys[i]), dropout) for i in block]
+                    found.append((block, np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids])))
+        sizes = np.zeros(len(parts), np.int64)
+        for block, _, size in found:
+            sizes[block] = size
+        places = np.cumsum(sizes) - sizes
+        out = np.empty(sizes.sum(), np.uint32)
+        for block, ids, size in found:
+            out[ragged(places[block], size)] = ids
+        return out, sizes
+
     def encode(self, values: list[str], seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds by text; each text uses one of ``VARIANTS`` segmentations of a part."""
         share = int(dropout * (1 << 32))
 
         def learn(new: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [self.merge(part, xxhash.xxh64_intdigest(part, seed * VARIANTS + variant), share) for part, variant in new]
-            return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids])
+            keys = np.array([xxhash.xxh64_intdigest(part, seed * VARIANTS + variant) for part, variant in new], U64)
+            return self.merge_all([part for part, _ in new], keys, share)
 
         keys = []
         for value in values:

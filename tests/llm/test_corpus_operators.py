@@ -165,6 +165,20 @@ def test_pieces_round_trip_and_equal_the_library_without_dropout(spark, corpus,
     assert Counter(map(tuple, restored)) == Counter((r.doc_id, r.text) for r in df.collect())
 
 
+def test_parts_merged_at_once_equal_parts_merged_one_by_one(corpus):
+    known = piece_sampling.Pieces(piece_sampling.vocabulary())
+    # Made-up words: characters outside the vocabulary, blanks only, and longer than a block takes.
+    odd = ["é", "日本語", "😀ab", "   ", "\n", "\x00z", "ß😀" * 10, "banana" * 20]
+    texts = [text for _, text, *_ in corpus if text]
+    parts = sorted({part for text in texts for part in piece_sampling.PARTS.findall(text)} | set(odd))
+    keys = np.arange(1, len(parts) + 1, dtype=np.uint64) * np.uint64(words.GOLDEN)
+    for dropout in (0, 1 << 29, 1 << 31):
+        ids, sizes = known.merge_all(parts, keys, dropout)
+        expected = [known.merge(part, int(key), dropout) for part, key in zip(parts, keys)]
+        assert sizes.tolist() == [len(x) for x in expected]
+        assert ids.tolist() == [i for x in expected for i in x]
+
+
 def test_text_measures_equal_brute_force(spark, corpus, odd):
     repeated = [(900, "a b c d e f a b c d e g a b\nx y\n x y\nx y\n\n\n#$ %& é|<>", "en", "h", 1, "v"), (901, "z " * 30, "en", "h", 1, "v")]
     df = spark.createDataFrame([*corpus, *repeated], SCHEMA).union(odd)
