@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--format", choices=["csv", "parquet"], default="csv")
     refresh.add_argument("--as-of", default=date.today().isoformat(), help="defaults to today")
     refresh.add_argument("--load-time", default=None, help="defaults to now")
+    refresh.add_argument("--resume", action="store_true", help="complete the last refresh if it stopped")
     run = sub.add_parser("run", help="run one job over Parquet extracts and write its result")
     run.add_argument("job", choices=JOB_NAMES)
     run.add_argument("--source", required=True)
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         load_time = args.load_time or datetime.now().strftime("%Y-%m-%d %H:%M:%S")
         audit = loads.refresh_warehouse(
-            Warehouse(spark, args.warehouse), args.source, fmt=args.format, as_of=args.as_of, load_time=load_time
+            Warehouse(spark, args.warehouse), args.source, fmt=args.format, as_of=args.as_of, load_time=load_time, resume=args.resume
         )
         audit.frame().show(truncate=False)
         return 0

@@ -309,6 +309,14 @@ def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sales_by_month(star_schema(spark, source_dir).fact)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_retention(star_schema(spark, source_dir).fact)
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.bought_together(bronze_tables(spark, source_dir)["crm_sales_details"])
+
+
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sales_by_year(star_schema(spark, source_dir).fact)
 

@@ -251,3 +251,42 @@ def approx_customers_by_month(fact: DataFrame, rsd: float = APPROX_RSD) -> DataF
         )
         .orderBy("order_date")
     )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Per month of first order: customers active and sales in each later month with orders.
+
+    Lines are summed up per customer and month first, so the window over a
+    customer sees one row per month, however much the customer buys.
+    """
+    months = dated(fact).where("customer_key IS NOT NULL").groupBy("customer_key", month_start().alias("month")).agg(F.sum("sales_amount").alias("sales"))
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    active = cohorts.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"), F.sum("sales").alias("total_sales"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month",
+        since.cast("int").alias("months_since_first"),
+        size.alias("cohort_customers"),
+        "active_customers",
+        (F.col("active_customers") / size).alias("active_share"),
+        "total_sales",
+    )
+
+
+def bought_together(lines: DataFrame, companions: int = 5) -> DataFrame:
+    """The products most often in the same order as each product, from raw order lines.
+
+    Product numbers are compared in upper case without trailing spaces. Each
+    pair of an order is counted once, then read from both sides.
+    """
+    product = F.upper(F.rtrim(F.col("sls_prd_key")))
+    items = lines.select(F.col("sls_ord_num").alias("order"), product.alias("product")).where("product IS NOT NULL").distinct()
+    other = items.select("order", F.col("product").alias("companion"))
+    pairs = items.join(other, "order").where("product < companion").groupBy("product", "companion").agg(F.count(F.lit(1)).alias("shared_orders"))
+    both = pairs.select(F.inline(F.array(F.struct("product", "companion", "shared_orders"), F.struct(F.col("companion").alias("product"), F.col("product").alias("companion"), "shared_orders"))))
+    best = Window.partitionBy("product").orderBy(F.desc("shared_orders"), "companion")
+    ranked = both.withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= companions)
+    orders = items.groupBy("product").agg(F.count(F.lit(1)).alias("product_orders"))
+    return ranked.join(orders, "product").select(F.col("product").alias("product_number"), "companion_rank", F.col("companion").alias("companion_number"), "shared_orders", "product_orders")

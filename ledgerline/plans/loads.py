@@ -27,13 +27,15 @@ from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
 from ledgerline.sources.extracts import read_sources
-from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, STRING, TIMESTAMP, schema
+from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, REPORTS, STRING, TIMESTAMP, schema
 from ledgerline.sources.warehouse import Warehouse
 
 AUDIT_SCHEMA = schema(("run_id", STRING), ("layer", STRING), ("table_name", STRING), ("rows_written", BIGINT), ("status", STRING), ("seconds", DOUBLE), ("error", STRING), ("recorded_at", TIMESTAMP))
 COUNT_SCHEMA = schema(("table_name", STRING), ("row_count", BIGINT))
 LAYER_COUNT_SCHEMA = schema(("layer", STRING), ("table_name", STRING), ("row_count", BIGINT))
 
+PUBLISHED = GOLD_TABLES + REPORTS
+
 
 class LoadFailed(RuntimeError):
     """A table load failed; the audit holds the details."""
@@ -47,15 +49,36 @@ class LoadAudit:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     entries: list[tuple] = field(default_factory=list)
     persisted: int = 0
+    done: dict[tuple[str, str], int] = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
+    @classmethod
+    def resume(cls, warehouse: Warehouse) -> LoadAudit:
+        """The last stored run, with the tables it has loaded; a new run if it finished or there is none."""
+        name = f"{warehouse.database('audit')}.load_audit"
+        if not warehouse.spark.catalog.tableExists(name):
+            return cls(warehouse)
+        stored = warehouse.table("audit", "load_audit")
+        last = stored.orderBy(F.desc("recorded_at")).select("run_id").limit(1)
+        # One row per table of the warehouse, and per failure.
+        entries = [tuple(r) for r in stored.join(F.broadcast(last), "run_id").select(*AUDIT_SCHEMA.names).collect()]
+        done = {(e[1], e[2]): e[3] for e in entries if e[4] == "ok"}
+        if not entries or all(("gold", name) in done for name in PUBLISHED):
+            return cls(warehouse)
+        return cls(warehouse, entries[0][0], entries, len(entries), done)
+
     def record(self, layer: str, name: str, rows: int | None, status: str, seconds: float, error: str | None) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         with self.lock:
             self.entries.append((self.run_id, layer, name, rows, status, float(seconds), error, now))
 
     def load(self, layer: str, name: str, make: Callable[[], DataFrame]) -> int:
-        """Replace ``layer.name`` with ``make()``; record the outcome; raise on failure."""
+        """Replace ``layer.name`` with ``make()``; record the outcome; raise on failure.
+
+        A table that a resumed run has loaded before its stop is left as it is.
+        """
+        if (layer, name) in self.done:
+            return self.done[layer, name]
         started = time.monotonic()
         try:
             written = self.warehouse.replace_table(make(), layer, name)
@@ -160,15 +183,20 @@ def refresh_warehouse(
     layout: dict[str, str] | None = None,
     as_of: str | None = None,
     load_time: str = LOAD_TIME,
+    resume: bool = False,
 ) -> LoadAudit:
-    """Extracts to bronze, silver and gold, in that order, with the audit persisted.
+    """Extracts to bronze, silver and gold, in that order, with the audit persisted after each.
 
     ``as_of``, the date that ages and future dates are judged by, defaults to today.
+    ``resume`` completes the last run if it stopped: tables in its stored
+    audit are kept, the others are loaded and recorded under the same run.
     """
     as_of = as_of or date.today().isoformat()
-    audit = LoadAudit(warehouse)
+    audit = LoadAudit.resume(warehouse) if resume else LoadAudit(warehouse)
     load_bronze(audit, source_dir, fmt, layout)
+    audit.persist()
     load_silver(audit, as_of, load_time)
+    audit.persist()
     publish_gold(audit, as_of)
     audit.persist()
     return audit
@@ -194,6 +222,15 @@ def table_inventory(warehouse: Warehouse, gold: tuple[str, ...] = GOLD_TABLES) -
     return reduce(DataFrame.unionByName, parts)
 
 
+def null_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """table_name, row_count and null_fields (the NULL values over all columns and rows) of each table."""
+    parts = []
+    for name, df in tables.items():
+        nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), nulls.alias("null_fields")).select(F.lit(name).alias("table_name"), "row_count", "null_fields"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: 1-based position, type name and number of NULLs.
 

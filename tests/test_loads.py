@@ -108,3 +108,19 @@ def test_refresh_restarted_after_a_stop_equals_a_clean_run(spark, data_dir, scra
     for layer, names in (("bronze", EXTRACTS), ("silver", EXTRACTS), ("gold", ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products"))):
         for name in names:
             assert same_bag(spark_rows(restarted.table(layer, name)), spark_rows(clean.table(layer, name))), (layer, name)
+
+
+def test_resumed_refresh_keeps_what_the_stopped_run_loaded(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, os.path.join(scratch, "resumed"), namespace="t_resumed")
+    stopped = loads.LoadAudit(wh)
+    loads.load_bronze(stopped, source)
+    stopped.persist()
+    before = wh.table("bronze", "crm_cust_info").inputFiles()
+    resumed = loads.refresh_warehouse(wh, source, resume=True)
+    assert resumed.run_id == stopped.run_id
+    assert wh.table("bronze", "crm_cust_info").inputFiles() == before
+    audit = wh.table("audit", "load_audit")
+    assert audit.count() == audit.select("layer", "table_name").distinct().count() == 17
+    # Nothing is left to resume, so the next refresh is a run of its own.
+    assert loads.LoadAudit.resume(wh).run_id != stopped.run_id
