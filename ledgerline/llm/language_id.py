@@ -26,6 +26,7 @@ from ledgerline.llm.words import slices, utf8
 UNKNOWN = "und"
 BITS = 21
 DISCOUNT = 0.75
+PARTS = 64
 
 
 @cache
@@ -144,9 +145,12 @@ def learn(labelled: DataFrame, per_language: int = 1500) -> Model:
     At most ``per_language`` whole documents of each language are used, those
     whose ids hash lowest; every fifth of them sets the limits for rejection.
     """
-    lowest = Window.partitionBy("lang").orderBy("pick", "doc_id")
+    # A language may have most documents, so parts of it are ranked first; the lowest of all are among the lowest of each part.
+    part, whole = (Window.partitionBy("lang", *keys).orderBy("pick", "doc_id") for keys in ([F.pmod("pick", F.lit(PARTS))], []))
     ids = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("pick")).where("lang is not null and doc_id is not null")
-    chosen = ids.withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= per_language).select("doc_id", (F.col("rank") % 5 == 0).alias("calibrates"))
+    for window in (part, whole):
+        ids = ids.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= per_language)
+    chosen = ids.select("doc_id", (F.col("rank") % 5 == 0).alias("calibrates"))
     # At most per_language rows for each language.
     sample = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text", "calibrates").checkpoint()
 
