@@ -3,9 +3,12 @@
 Runs of eight words are seeds. Of any sixteen neighbouring seeds the one with
 the lowest hash is used, so two copies of a passage choose the same ones.
 Seeds that several documents have are matched with the first document that
-has them, never with all, so their number stays linear. Each pair's matches
-are chained in order, with a cost for the gaps between them, and chains are
-aligned word by word to find where the passage begins and ends.
+has them, never with all, so their number stays linear. Earlier documents may
+each have a part of a passage that only a later one has whole. So where the
+seeds of a stretch lead to different places, each run of as many words as a
+passage needs is matched too, with the first document that has all of it. Each pair's
+matches are chained in order, with a cost for the gaps between them, and
+chains are aligned word by word to find where the passage begins and ends.
 """
 
 from __future__ import annotations
@@ -20,13 +23,15 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerline.llm.documents import fields, texts
-from ledgerline.llm.words import U64, ragged, shingles, slices, utf8, words
+from ledgerline.llm.words import U64, mix, powers, ragged, shingles, slices, utf8, words
 
 SEED_WORDS = 8
 SPARSITY = 16
 # Two seeds on either side of a changed word are up to 40 words apart.
 GAP = 48
 BLOCK = 64
+# Of matches that follow each other word by word, one in so many is chained.
+STEP = 32
 NONE = np.iinfo(np.uint64).max
 
 
@@ -109,6 +114,17 @@ def chain(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
     return list(found.values())
 
 
+def thinned(at: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matches without most of those that just go on by one word in both texts."""
+    order = np.lexsort((at, at - source))
+    at, source = at[order], source[order]
+    opens = np.ones(len(at) + 1, bool)
+    opens[1:-1] = (np.diff(at) != 1) | (np.diff(source) != 1)
+    first = np.maximum.accumulate(np.where(opens[:-1], np.arange(len(at)), 0))
+    kept = ((np.arange(len(at)) - first) % STEP == 0) | opens[1:]
+    return at[kept], source[kept]
+
+
 def chains(pairs: DataFrame) -> DataFrame:
     """One row per chain of a pair's matches, with its positions in both texts."""
     places = ArrayType(IntegerType())
@@ -121,9 +137,10 @@ def chains(pairs: DataFrame) -> DataFrame:
             at, source = (flat.field(i).to_numpy() for i in (0, 1))
             pair, found = [], []
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                for path in chain(at[a:b], source[a:b]):
+                one, two = thinned(at[a:b], source[a:b])
+                for path in chain(one, two):
                     pair.append(i)
-                    found.append((at[a:b][path], source[a:b][path]))
+                    found.append((one[path], two[path]))
             kept = pa.array(pair, pa.int64())
             lists = [pa.array([f[i].tolist() for f in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(kept) for c in schema.names[:4]), *lists], names=schema.names)
@@ -156,33 +173,77 @@ def align(one: np.ndarray, two: np.ndarray, at: list[int], source: list[int]) ->
     return at[0] - left, a + right, source[0] - left, b + right, equal + more
 
 
-def word_blocks(source: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``words``, the hashes of ``BLOCK`` words each, for the wanted blocks of texts."""
-    lists = wanted.groupBy("doc_id", "version").agg(F.collect_set("block").alias("blocks"))
-    lists = lists.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "blocks")
-    found = source.join(lists, source["doc_id"].eqNullSafe(lists["_id"]) & (source["version"] == lists["_version"])).select("doc_id", "version", "blocks", "text")
-    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType())
+def stretches(places: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last place of each stretch, given which places are apart from the next one."""
+    cuts = np.flatnonzero(apart)
+    return places[np.concatenate(([0], cuts + 1))], places[np.concatenate((cuts, [-1]))]
+
+
+def whole_runs(places: np.ndarray, lines: np.ndarray, least_words: int, count: int) -> np.ndarray:
+    """Where runs of ``least_words`` words begin that another text may have while no text is known to.
+
+    Given are the places of a text's shared seeds, in order, and the line of
+    each: its first document, and how far it is shifted there. A run that
+    another text has too has a shared seed among any ``SPARSITY`` neighbours.
+    If all seeds from before a run to behind it are on one line, the first
+    document has the whole run, and the seeds suffice to find it.
+    """
+    apart = np.diff(places) > SPARSITY
+    first, last = stretches(places, apart)
+    begin = np.maximum(first - SPARSITY + 1, 0)
+    end = np.minimum(last + SEED_WORDS + SPARSITY - 1, count) - least_words + 1
+    possible = np.unique(ragged(begin, np.maximum(end - begin, 0)))
+    first, last = stretches(places, apart | (np.diff(lines) != 0))
+    return np.setdiff1d(possible, ragged(first, np.maximum(last + SEED_WORDS - least_words + 1 - first, 0)))
+
+
+def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> DataFrame:
+    """The words around shared seeds, in blocks of ``BLOCK``.
+
+    ``words`` has their hashes; ``runs`` the hashes, and ``run_places`` the
+    places, of the runs of :func:`whole_runs` that begin in the block.
+    """
+    place = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
+    line = F.xxhash64("source_id", F.col("source_place") - F.col("place"))
+    lists = located.groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 32).alias("_version")).agg(F.collect_set(F.struct(place.alias("place"), line.alias("line"))).alias("places"))
+    found = source.join(lists, source["doc_id"].eqNullSafe(lists["_id"]) & (source["version"] == lists["_version"])).select("doc_id", "version", "places", "text")
+    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType(), runs=ArrayType(LongType()), run_places=ArrayType(LongType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = words(*utf8(batch.column("text")))
             hashes = found.hashes.astype("<u4")
-            text, block, cut = [], [], []
-            for i, numbers in enumerate(batch.column("blocks").to_pylist()):
+            power, inverse = powers(len(hashes) + 1)
+            total = np.concatenate((np.zeros(1, U64), np.cumsum(found.hashes * power[:-1])))
+            text, block, cut, runs, run_places = [], [], [], [], []
+            seeds = batch.column("places")
+            all_places, all_lines = (seeds.values.field(i).to_numpy() for i in (0, 1))
+            cuts = seeds.offsets.to_numpy()
+            for i, version in enumerate(batch.column("version").to_pylist()):
                 first, last = found.bounds[i : i + 2].tolist()
-                for k in numbers:
-                    if 0 <= k * BLOCK < last - first:
-                        text.append(i)
-                        block.append(k)
-                        cut.append(hashes[first + k * BLOCK : min(last, first + (k + 1) * BLOCK)].tobytes())
+                places, lines = all_places[cuts[i] : cuts[i + 1]].astype(np.int64), all_lines[cuts[i] : cuts[i + 1]]
+                order = np.argsort(places)
+                places = places[order]
+                starts = whole_runs(places, lines[order], least_words, last - first)
+                numbers = np.unique(places[:, None] // BLOCK + np.arange(-1, 2))
+                numbers = np.union1d(numbers, starts // BLOCK)
+                run = mix((total[first + starts + least_words] - total[first + starts]) * inverse[first + starts]).view(np.int64)
+                for k in numbers[(numbers >= 0) & (numbers * BLOCK < last - first)].tolist():
+                    text.append(i)
+                    block.append(k)
+                    cut.append(hashes[first + k * BLOCK : min(last, first + (k + 1) * BLOCK)].tobytes())
+                    a, b = np.searchsorted(starts, (k * BLOCK, (k + 1) * BLOCK))
+                    runs.append(run[a:b])
+                    run_places.append((version << 32) + starts[a:b])
             owner = pa.array(text, pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("doc_id", "version")), pa.array(block, pa.int32()), pa.array(cut, pa.binary())], names=schema.names)
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (runs, run_places)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("doc_id", "version")), pa.array(block, pa.int32()), pa.array(cut, pa.binary()), *lists], names=schema.names)
 
     return found.mapInArrow(rows, schema).dropDuplicates(["doc_id", "version", "block"])
 
 
-def aligned(found: DataFrame, source: DataFrame, least_words: int, least_equal: float) -> DataFrame:
-    """The chains' passages of ``least_words`` or more."""
+def aligned(found: DataFrame, blocks: DataFrame, least_words: int, least_equal: float) -> DataFrame:
+    """The chains' passages of ``least_words`` or more, given the blocks of words around them."""
     found = found.withColumn("chain", F.monotonically_increasing_id()).checkpoint()
     needed = []
     for side, columns, places in ((0, ("doc_id", "version"), "at"), (1, ("source_id", "source_version"), "source_at")):
@@ -190,7 +251,6 @@ def aligned(found: DataFrame, source: DataFrame, least_words: int, least_equal:
         numbers = F.sequence((F.element_at(places, 1) / BLOCK).cast("int") - 1, (F.element_at(places, -1) / BLOCK).cast("int") + 1)
         needed.append(found.select("chain", F.lit(side).alias("side"), F.col(columns[0]).alias("doc_id"), F.col(columns[1]).alias("version"), F.explode(numbers).alias("block")))
     needed = needed[0].union(needed[1]).where("block >= 0")
-    blocks = word_blocks(source, needed.select("doc_id", "version", "block").distinct())
     blocks = blocks.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("block").alias("_block"), "words")
     match = needed["doc_id"].eqNullSafe(blocks["_id"]) & (needed["version"] == blocks["_version"]) & (needed["block"] == blocks["_block"])
     part = F.struct("side", "block", "words")
@@ -217,6 +277,17 @@ def aligned(found: DataFrame, source: DataFrame, least_words: int, least_equal:
     return joined.mapInArrow(rows, schema)
 
 
+def repeated(found: DataFrame) -> DataFrame:
+    """The seeds that occur more than once, and the first document that has each."""
+    return found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("source_id")).where("times > 1").drop("times")
+
+
+def first_places(shared: DataFrame) -> DataFrame:
+    """Each place of a repeated seed with the seed's place in the first document that has it."""
+    sources = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    return shared.join(sources, "seed").select("doc_id", "place", "source_id", "source_place")
+
+
 def shared_passages(docs: DataFrame, least_words: int = 50, least_equal: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of documents that a document with a smaller id has too.
 
@@ -229,15 +300,16 @@ def shared_passages(docs: DataFrame, least_words: int = 50, least_equal: float =
     """
     source = texts(docs, id_column, text_column).withColumn("version", F.xxhash64("text").bitwiseAND(0x7FFFFFFF)).where("text is not null")
     found = text_seeds(source)
-    repeated = found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("source_id")).where("times > 1").drop("times")
-    shared = found.join(repeated, "seed").checkpoint()
-    sources = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    shared = found.join(repeated(found), "seed").checkpoint()
+    located = first_places(shared)
+    blocks = word_blocks(source, located, least_words).checkpoint()
+    runs = blocks.select("doc_id", F.explode(F.arrays_zip("runs", "run_places")).alias("run")).select(F.col("run.runs").alias("seed"), "doc_id", F.col("run.run_places").alias("place"))
+    other = ~F.col("doc_id").eqNullSafe(F.col("source_id")) | (F.shiftright("place", 32) != F.shiftright("source_place", 32))
+    matches = located.union(first_places(runs.join(repeated(runs), "seed").checkpoint())).where(other)
     version, word = (lambda place: F.shiftright(place, 32)), (lambda place: F.col(place).bitwiseAND(0xFFFFFFFF).cast("int"))
-    other = ~F.col("doc_id").eqNullSafe(F.col("source_id")) | (version("place") != version("source_place"))
-    matches = shared.join(sources, "seed").where(other)
     keys = ["doc_id", version("place").alias("version"), "source_id", version("source_place").alias("source_version")]
     pairs = matches.groupBy(*keys).agg(F.collect_set(F.struct(word("place").alias("at"), word("source_place").alias("source_at"))).alias("matches"))
-    return aligned(chains(pairs), source, least_words, least_equal)
+    return aligned(chains(pairs), blocks, least_words, least_equal)
 
 
 @arrow_udf(StringType())

@@ -100,6 +100,18 @@ def test_shared_passages_are_found_and_cut(spark):
     assert texts[2] == f"{own[2]} {own[3]}" and texts[3] == f"{own[4]}\n{own[5]}" and texts[1] == rows[0][1] and texts[5] == rows[4][1]
 
 
+def test_passages_are_found_if_earlier_documents_have_parts(spark):
+    rng = random.Random(7)
+    rows, expected = [], set()
+    for i in range(0, 200, 10):
+        passage = sentence(rng, 60).split()
+        parts = [passage[:45], passage[15:], passage, passage]
+        rows += [(i + k, f"{sentence(rng, 40)} {' '.join(part)} {sentence(rng, 40)}") for k, part in enumerate(parts)]
+        expected.add((i + 3, i + 2, 40, 60, 40))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.n_words, r.source_word) for r in found} == expected
+
+
 def test_packing_round_trip(spark, corpus, odd):
     df = spark.createDataFrame(corpus, SCHEMA).union(odd)
     tokenizer = tokens.WordTokens(tokens.vocabulary()).tokenizer
