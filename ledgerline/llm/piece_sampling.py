@@ -2,9 +2,9 @@
 
 Pieces are merged in the vocabulary's order, as usual, but each merge that
 comes up is skipped with a small probability, so a model sees a text in
-different segmentations. A keyed hash of the place and the seed decides, not
-a random number: the same seed gives the same pieces, also if a task is run
-again. Decoding restores every text exactly.
+different segmentations, also of a word that it repeats. A keyed hash of the
+text, the place and the seed decides, not a random number: the same seed
+gives the same pieces, also if a task is run again. Decoding restores every text exactly.
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.tokens import TokenStore
-from ledgerline.llm.words import U64, ragged, slices
+from ledgerline.llm.words import GOLDEN, U64, mix, ragged, slices
 
 PIECES = "piece_bpe_32k.model"
 # No piece reaches over the end of a word or a line, so these parts can be merged one by one.
 PARTS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-VARIANTS = 8
 # Parts of up to so many characters are merged many at once, so many to a block.
 SHORT = 40
 BLOCK = 1 << 15
@@ -175,7 +174,7 @@ class Pieces:
         first = np.cumsum(lengths) - lengths
         order = np.argsort(lengths, kind="stable")
         found = []
-        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if parts else []:
             width = int(lengths[group[0]])
             for at in range(0, len(group), BLOCK):
                 block = group[at : at + BLOCK]
@@ -194,31 +193,28 @@ class Pieces:
         return out, sizes
 
     def encode(self, values: list[str], seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their bounds by text; each text uses one of ``VARIANTS`` segmentations of a part."""
-        share = int(dropout * (1 << 32))
-
-        def learn(new: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-            keys = np.array([xxhash.xxh64_intdigest(part, seed * VARIANTS + variant) for part, variant in new], U64)
-            return self.merge_all([part for part, _ in new], keys, share)
-
-        keys = []
-        for value in values:
-            variant = xxhash.xxh64_intdigest(value, seed) % VARIANTS if share else 0
-            keys.append([(part, variant) for part in PARTS.findall(" " + value)] if value else [])
-        return self.store.look_up(keys, learn)
+        """The ids of all texts and their bounds by text; with dropout, every part of a text has draws of its own."""
+        parts = [PARTS.findall(" " + value) if value else [] for value in values]
+        if not (share := int(dropout * (1 << 32))):
+            return self.store.look_up(parts, lambda new: self.merge_all(new, np.zeros(len(new), U64), 0))
+        bounds = np.concatenate(([0], np.cumsum([len(x) for x in parts], dtype=np.int64)))
+        count = np.diff(bounds)
+        texts = np.array([xxhash.xxh64_intdigest(value, seed) for value in values], U64)
+        place = ragged(np.zeros(len(values), np.int64), count).astype(U64)
+        ids, sizes = self.merge_all([part for x in parts for part in x], mix(np.repeat(texts, count) + place * U64(GOLDEN)), share)
+        return ids, np.concatenate(([0], np.cumsum(sizes)))[bounds]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids were made from."""
         return b"".join(map(self.values.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def pieces(definition: bytes, seed: int = 0, dropout: float = 0.0) -> Pieces:
-    """This worker's vocabulary, opened once; its store holds one seed's and rate's segmentations."""
-    key = definition + repr((seed, dropout)).encode()
-    if key not in _open:
+def pieces(definition: bytes) -> Pieces:
+    """This worker's vocabulary, opened once; its store holds the usual segmentations."""
+    if definition not in _open:
         _open.clear()
-        _open[key] = Pieces(definition)
-    return _open[key]
+        _open[definition] = Pieces(definition)
+    return _open[definition]
 
 
 def vocabulary(folder: str | None = None, name: str = PIECES) -> bytes:
@@ -238,7 +234,7 @@ def encode_pieces(docs: DataFrame, seed: int = 1, dropout: float = 0.1, tokenize
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_dir))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pieces(shared.value, seed, dropout)
+        known = pieces(shared.value)
         for batch in slices(batches):
             values = batch.column("text").to_pylist()
             ids, bounds = known.encode([x or "" for x in values], seed, dropout)

@@ -177,6 +177,18 @@ def test_pieces_round_trip_and_equal_the_library_without_dropout(spark, corpus,
     assert Counter(map(tuple, restored)) == Counter((r.doc_id, r.text) for r in df.collect())
 
 
+def test_each_occurrence_of_a_word_has_its_own_pieces():
+    known = piece_sampling.Pieces(piece_sampling.vocabulary())
+    text = " ".join(["understanding"] * 500)
+    ids, bounds = known.encode(["", text, text], 1, 0.1)
+    one, two = ids[bounds[1] : bounds[2]].tolist(), ids[bounds[2] :].tolist()
+    assert bounds[1] == 0 and one == two and known.decode(one) == text
+    spelled = b"|".join(known.values[i] for i in one).split(b" ")[1:]
+    usual = known.encode(["understanding"], 1, 0.0)[0]
+    share = sum(x.strip(b"|") == b"|".join(known.values[i] for i in usual).strip() for x in spelled) / 500
+    assert len(spelled) == 500 and len(set(spelled)) > 20 and 0.1 < share < 0.9
+
+
 def test_parts_merged_at_once_equal_parts_merged_one_by_one(corpus):
     known = piece_sampling.Pieces(piece_sampling.vocabulary())
     # Made-up words: characters outside the vocabulary, blanks only, and longer than a block takes.
