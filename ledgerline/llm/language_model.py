@@ -4,9 +4,11 @@ The model predicts each word's class from the three words before it: their
 vectors, each weighed by its position, add up to a prediction, and the
 classes' probabilities follow from its products with all class vectors. The
 most frequent words are classes of their own; all others share a class with
-the words of the same ending, within which they have their smoothed share of
-the corpus. So every word, known or not, has a probability, and those of all
-words add up to one.
+the words of the same ending. Within it each frequent word has a vector of its
+own and is predicted from the same context; the rest have one vector together
+and, below it, their smoothed share of the corpus. Frequent words also have
+vectors of their own as context. So every word, known or not, has a
+probability, and those of all words add up to one.
 
 Word counts come from the whole training corpus through Spark. The vectors
 are trained by noise-contrastive estimation in every task on the texts it
@@ -35,6 +37,10 @@ CLASSES = END + 1
 CONTEXT = 3
 SIZE = 24
 NOISE = 32
+# Words drawn from the same class for each token in training.
+RIVALS = 5
+# The word vectors are summed up in so many parts.
+PARTS = 64
 FREQUENT = 1 << 17
 
 
@@ -137,12 +143,66 @@ class Vectors(NamedTuple):
         return cls(*(p.reshape(x) for p, x in zip(parts, shapes)))
 
 
-def contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The classes of the ``CONTEXT`` tokens before each one, nearest first."""
+class Members(NamedTuple):
+    """The members of all classes, class by class: the frequent words and, for the rest of each class, one more.
+
+    ``rows`` has the member of each frequent word, ``rest`` that of each
+    class's other words; class i begins at ``first[i]``. ``weights`` are smoothed counts.
+    """
+
+    rows: np.ndarray
+    rest: np.ndarray
+    first: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, known: Known) -> Members:
+        classes = np.concatenate((known.classes, np.arange(CLASSES))).astype(np.int64)
+        order = np.argsort(classes, kind="stable")
+        rows = np.empty(len(order), np.int64)
+        rows[order] = np.arange(len(order))
+        taken = np.bincount(known.classes.astype(np.int64), known.counts + 1.0, CLASSES)
+        weights = np.concatenate((known.counts + 1.0, np.maximum(known.class_totals - taken, 1.0)))
+        return cls(rows[: len(known.classes)], rows[len(known.classes) :], np.searchsorted(classes[order], np.arange(CLASSES + 1)), weights[order])
+
+    def find(self, known: Known, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The member that each token is."""
+        if not len(known.hashes):
+            return self.rest[classes]
+        at = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
+        return np.where(known.hashes[at] == hashes, self.rows[at], self.rest[classes])
+
+    def shares(self) -> np.ndarray:
+        """Each member's share of its class."""
+        return self.weights / np.repeat(np.add.reduceat(self.weights, self.first[:-1]), np.diff(self.first))
+
+
+class WordVectors(NamedTuple):
+    """Of each member, and of the start of a text: its vector as context, its vector and bias within its class."""
+
+    context: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def start(cls, members: Members) -> WordVectors:
+        """No vectors yet, so that each member has its share of the class."""
+        count = len(members.weights) + 1
+        bias = np.append(np.log(members.shares()), 0).astype(np.float32)
+        return cls(np.zeros((count, SIZE), np.float32), np.zeros((count, SIZE), np.float32), bias)
+
+
+def several(classes: np.ndarray) -> np.ndarray:
+    """Which of the classes have several words."""
+    return (classes >= OWN) & (classes != END)
+
+
+def contexts(classes: np.ndarray, ends: np.ndarray, start: int = START) -> np.ndarray:
+    """The classes of the ``CONTEXT`` tokens before each one, nearest first, and ``start`` before a text."""
     place = np.arange(len(classes)) - np.repeat(ends[:-1], np.diff(ends))
-    out = np.full((CONTEXT, len(classes)), START)
+    out = np.full((CONTEXT, len(classes)), start)
     for i in range(CONTEXT):
-        out[i, i + 1 :] = np.where(place[i + 1 :] > i, classes[: -i - 1], START)
+        out[i, i + 1 :] = np.where(place[i + 1 :] > i, classes[: -i - 1], start)
     return out
 
 
@@ -156,28 +216,71 @@ def summed(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
-def train(model: Vectors, squares: Vectors, classes: np.ndarray, before: np.ndarray, noise: np.ndarray, random: np.random.Generator, rate: float, batch: int = 1024) -> None:
-    """One pass of noise-contrastive estimation; changes the model in place.
+def adjust(weights: np.ndarray, past: np.ndarray, index: np.ndarray, steps: np.ndarray, rate: float) -> None:
+    """Add the steps to the rows at ``index``, scaled by the rows' past ones; rows with few steps move little."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    first = np.flatnonzero(np.diff(index, prepend=-1))
+    rows, step = index[first], np.add.reduceat(steps[order], first)
+    past[rows] += step * step
+    weights[rows] += rate * step / np.sqrt(past[rows] + 1)
+
+
+def train(
+    model: Vectors,
+    squares: Vectors,
+    own: WordVectors,
+    own_squares: WordVectors,
+    members: Members,
+    classes: np.ndarray,
+    before: np.ndarray,
+    rows: np.ndarray,
+    rows_before: np.ndarray,
+    noise: np.ndarray,
+    random: np.random.Generator,
+    rate: float,
+    batch: int = 1024,
+) -> None:
+    """One pass of noise-contrastive estimation; changes the models in place.
 
     For each token the model learns to tell the true class from ``NOISE``
-    classes that are drawn by their share of the corpus. Steps are scaled by
-    each number's past gradients, whose ``squares`` are summed up.
+    classes that are drawn by their share of the corpus, and the true word
+    from ``RIVALS`` of its class. Steps are scaled by each number's past
+    gradients, whose ``squares`` are summed up.
     """
+    reach = np.concatenate(([0], np.cumsum(members.weights)))
+    usual = np.log(RIVALS * members.shares()).astype(np.float32)
     expected = np.log(NOISE * noise).astype(np.float32)
     draws = random.choice(len(noise), (len(classes) // batch + 1, NOISE), p=noise)
     for drawn, at in zip(draws, range(0, len(classes), batch)):
         true, context = classes[at : at + batch], before[:, at : at + batch]
-        vectors = model.context[context]
+        words_before = rows_before[:, at : at + batch]
+        vectors = model.context[context] + own.context[words_before]
         predicted = (vectors * model.position[:, None]).sum(0)
-        own, other = model.classes[true], model.classes[drawn]
-        right = (predicted * own).sum(1) + model.bias[true] - expected[true]
+        right_vectors, other = model.classes[true], model.classes[drawn]
+        right = (predicted * right_vectors).sum(1) + model.bias[true] - expected[true]
         wrong = predicted @ other.T + model.bias[drawn] - expected[drawn]
         up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
         down = -1 / (1 + np.exp(np.clip(-wrong, -30, 30)))
-        change = up[:, None] * own + down @ other
+        change = up[:, None] * right_vectors + down @ other
+        inner = np.flatnonzero(several(true))
+        first, last = members.first[true[inner]], members.first[true[inner] + 1]
+        low, high = reach[first, None], reach[last, None]
+        rivals = np.searchsorted(reach, low + random.random((len(inner), RIVALS)) * (high - low), "right") - 1
+        compared = np.concatenate((rows[at + inner, None], np.clip(rivals, first[:, None], last[:, None] - 1)), 1)
+        outputs, given = own.output[compared], predicted[inner]
+        fit = np.clip((outputs @ given[:, :, None])[:, :, 0] + own.bias[compared] - usual[compared], -30, 30)
+        pull = -1 / (1 + np.exp(-fit))
+        pull[:, 0] += 1
+        change[inner] += (pull[:, None] @ outputs)[:, 0]
         picked, pulls = np.concatenate((true, drawn)), np.concatenate((up, down.sum(0)))
+        back = (change * model.position[:, None]).reshape(-1, SIZE)
+        adjust(own.context, own_squares.context, words_before.ravel(), back, rate)
+        if len(inner):
+            adjust(own.output, own_squares.output, compared.ravel(), (pull[:, :, None] * given[:, None]).reshape(-1, SIZE), rate)
+            adjust(own.bias, own_squares.bias, compared.ravel(), pull.ravel(), rate)
         steps = Vectors(
-            summed(context.ravel(), (change * model.position[:, None]).reshape(-1, SIZE), START + 1),
+            summed(context.ravel(), back, START + 1),
             (vectors * change).sum(1),
             summed(picked, np.concatenate((up[:, None] * predicted, down.T @ predicted)), CLASSES),
             summed(picked, pulls, CLASSES),
@@ -187,47 +290,82 @@ def train(model: Vectors, squares: Vectors, classes: np.ndarray, before: np.ndar
             weights += rate * step / np.sqrt(past + 1e-6)
 
 
-def learn(source: DataFrame, known: Known, rate: float = 0.1) -> Vectors:
+def learn(source: DataFrame, known: Known, rate: float = 0.1) -> tuple[Vectors, WordVectors]:
     """Train on all texts, one model per task, and average by the number of tokens."""
-    start = source.sparkSession.sparkContext.broadcast((known, Vectors.start(known)))
+    start = source.sparkSession.sparkContext.broadcast(known)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = start.value
-        model, squares = Vectors(*(x.copy() for x in model)), Vectors(*(np.zeros_like(x) for x in model))
+        known = start.value
+        members = Members.of(known)
+        model, own = Vectors.start(known), WordVectors.start(members)
+        squares, own_squares = Vectors(*map(np.zeros_like, model)), WordVectors(*map(np.zeros_like, own))
         noise = (known.class_counts + 1) / (known.class_counts + 1).sum()
         random, seen = np.random.default_rng(2), 0
         for batch in slices(batches):
             hashes, endings, ends = tokens(batch.column("text"))
             classes = classify(known, hashes, endings)[0]
-            train(model, squares, classes, contexts(classes, ends), noise, random, rate)
+            found = members.find(known, hashes, classes)
+            train(model, squares, own, own_squares, members, classes, contexts(classes, ends), found, contexts(found, ends, len(members.weights)), noise, random, rate)
             seen += len(classes)
         if seen:
-            weights = np.concatenate([x.ravel() for x in model]).astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([weights.tobytes()])], names=["seen", "weights"])
+            weights = np.concatenate([x.ravel() for x in (*model, *own)])
+            for i, part in enumerate(np.array_split(weights, PARTS)):
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([seen]), pa.array([part.tobytes()])], names=["part", "seen", "weights"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = 0, 0.0
+        totals: dict[int, tuple[int, np.ndarray]] = {}
         for batch in batches:
-            seen += sum(batch.column("seen").to_pylist())
-            total = total + sum(np.frombuffer(x.as_buffer()) for x in batch.column("weights"))
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([total.tobytes()])], names=["seen", "weights"])
+            for part, seen, weights in zip(*(batch.column(c) for c in ("part", "seen", "weights"))):
+                before, total = totals.get(part.as_py(), (0, 0.0))
+                totals[part.as_py()] = before + seen.as_py(), total + np.frombuffer(weights.as_buffer(), np.float32) * float(seen.as_py())
+        for part, (seen, total) in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([seen]), pa.array([(total / seen).astype(np.float32).tobytes()])], names=["part", "seen", "weights"])
 
-    schema = fields(source, seen=LongType(), weights=BinaryType())
+    schema = fields(source, part=LongType(), seen=LongType(), weights=BinaryType())
     trained = source.select("text").mapInArrow(rows, schema)
-    # Sums of models, not models, come to the driver: one of about 100 KB from each of 16 tasks.
-    sums = trained.repartition(16).mapInArrow(add, schema).collect()
-    if not sums:
-        return start.value[1]
-    return Vectors.read(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["seen"] for r in sums))
+    # One averaged model comes to the driver, about 26 MB with the most words.
+    parts = trained.repartition(16, "part").mapInArrow(add, schema).collect()
+    model, own = Vectors.start(known), WordVectors.start(Members.of(known))
+    if not parts:
+        return model, own
+    weights = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(parts, key=lambda r: r["part"])])
+    size = sum(x.size for x in model)
+    cuts = np.split(weights[size:], np.cumsum([x.size for x in own])[:-1])
+    return Vectors.read(weights[:size]), WordVectors(*(x.reshape(y.shape) for x, y in zip(cuts, own)))
+
+
+def predictions(model: Vectors, own: WordVectors, before: np.ndarray, rows_before: np.ndarray, batch: int = 4096) -> np.ndarray:
+    """What the context of each token predicts, as a vector."""
+    out = np.empty((before.shape[1], SIZE), np.float32)
+    for at in range(0, len(out), batch):
+        vectors = model.context[before[:, at : at + batch]] + own.context[rows_before[:, at : at + batch]]
+        out[at : at + batch] = (vectors * model.position[:, None]).sum(0)
+    return out
+
+
+def within_classes(own: WordVectors, members: Members, classes: np.ndarray, rows: np.ndarray, predicted: np.ndarray, batch: int = 512) -> np.ndarray:
+    """The natural logarithm of each member's probability within its class, normalised over all of the class."""
+    out = np.zeros(len(classes), np.float32)
+    order = np.argsort(classes, kind="stable")
+    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    for i in np.flatnonzero(several(np.arange(CLASSES)) & (np.diff(bounds) > 0)):
+        first, last = members.first[i : i + 2]
+        vectors, bias = own.output[first:last].T.copy(), own.bias[first:last]
+        for at in range(bounds[i], bounds[i + 1], batch):
+            used = order[at : min(at + batch, bounds[i + 1])]
+            scores = predicted[used] @ vectors + bias
+            true, top = scores[np.arange(len(used)), rows[used] - first], scores.max()
+            scores -= top
+            out[used] = true - top - np.log(np.exp(scores, out=scores).sum(1))
+    return out
 
 
-def log_probabilities(model: Vectors, classes: np.ndarray, before: np.ndarray, batch: int = 1024) -> np.ndarray:
-    """The natural logarithm of each token's class probability, normalised over all classes."""
+def log_probabilities(model: Vectors, classes: np.ndarray, before: np.ndarray, given: np.ndarray | None = None, batch: int = 1024) -> np.ndarray:
+    """The natural logarithm of each token's class probability, normalised over all classes; ``given`` has the predictions, if known."""
     by_position = [model.context * weight for weight in model.position]
     out, ones = np.empty(len(classes), np.float32), np.ones(len(model.classes), np.float32)
     for at in range(0, len(classes), batch):
-        predicted = sum(table[c] for table, c in zip(by_position, before[:, at : at + batch]))
+        predicted = sum(table[c] for table, c in zip(by_position, before[:, at : at + batch])) if given is None else given[at : at + batch]
         scores = predicted @ model.classes.T + model.bias
         true = scores[np.arange(len(scores)), classes[at : at + batch]]
         top = scores.max()
@@ -251,20 +389,23 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     known = known_words(counts)
     totals = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     ends = counts.where("word = 0").agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast((known, learn(trained, known)))
+    shared = docs.sparkSession.sparkContext.broadcast((known, *learn(trained, known)))
     kinds = dict(n_tokens=LongType(), seen=LongType(), frequency=DoubleType(), model=DoubleType(), others=ArrayType(LongType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
-        share = np.log10(known.class_totals)
+        known, model, own = shared.value
+        members = Members.of(known)
+        rest = np.log10(members.weights[members.rest])
         for batch in slices(batches):
             hashes, endings, bounds = tokens(batch.column("text"))
             classes, times = classify(known, hashes, endings)
             times = np.where(classes == END, ends, times)
             found = np.log10(times + 1.0)
-            # Within the class of its ending a word weighs its count and one.
-            within = np.where((classes >= OWN) & (classes != END), found - share[classes], 0.0)
-            likely = log_probabilities(model, classes, contexts(classes, bounds)) / np.log(10) + within
+            member, before = members.find(known, hashes, classes), contexts(classes, bounds)
+            predicted = predictions(model, own, before, contexts(member, bounds, len(members.weights)))
+            # Among the less frequent words of its class a word weighs its count and one.
+            less = np.where(several(classes) & (times == 0), rest[classes], 0.0)
+            likely = (log_probabilities(model, classes, before, predicted) + within_classes(own, members, classes, member, predicted)) / np.log(10) - less
             sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
             other = (times == 0) & (classes != END)
             cuts = np.concatenate(([0], np.cumsum(other)))[bounds].astype(np.int32)

@@ -258,6 +258,18 @@ def test_language_model_counts_and_probabilities(spark, corpus, odd):
     assert sum(r.score for r in got if not r.held_out) > sum(r.base_score for r in got if not r.held_out)
 
 
+def test_words_of_one_class_are_told_apart_by_context(spark):
+    rng = random.Random(11)
+    common = [f"common{i}" for i in range(language_model.OWN)]
+    # Made-up words with equal endings and counts, which only the word before tells apart.
+    pairs = ["redxy sunxy", "bluexy moonxy"]
+    texts = [" ".join(f"{rng.choice(pairs)} {' '.join(rng.sample(common, 3))}" for _ in range(50)) for _ in range(40)]
+    texts += [" ".join(common * 30), " ".join(pairs), "redxy moonxy bluexy sunxy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") <= 40).collect()}
+    assert scores[41] > scores[42] + 0.1
+
+
 def test_class_probabilities_add_up_to_one():
     known = language_model.Known(*(np.zeros(0, np.int64) for _ in range(3)), np.ones(language_model.CLASSES), np.arange(language_model.CLASSES))
     model = language_model.Vectors.start(known)
