@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, host_quality, language_id, language_model, line_dedup, near_dedup, packing, passages, piece_sampling, token_output
+from ledgerline.llm import decontamination, fingerprints, host_quality, language_id, language_model, line_dedup, near_dedup, packing, passages, piece_sampling, token_output
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,3 +67,9 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     model = language_id.learn(docs.where(share(5) != 0).select("doc_id", "text", "lang"))
     return language_id.predict(docs, model).select("doc_id", (share(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document come from benchmark items, and from which items."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return decontamination.contamination(documents(spark, source_dir), benchmark).drop("text_hash", "ranges")
