@@ -31,17 +31,14 @@ LONG = np.iinfo(np.int64)
 
 
 def rotate(vectors: np.ndarray, turn: int) -> np.ndarray:
-    """A fixed rotation: random signs and a Walsh-Hadamard transform, twice. The last axis is a power of two."""
+    """A fixed rotation: random signs, then a Walsh-Hadamard transform. The last axis is a power of two."""
     rows, size = vectors.shape
-    for half in range(2):
-        signs = np.random.default_rng([size, turn, half]).choice([-1.0, 1.0], size)
-        out, step = vectors * signs, 1
-        while step < size:
-            pairs = out.reshape(rows, -1, 2, step)
-            out = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2)
-            step *= 2
-        vectors = out.reshape(rows, size) / np.sqrt(size)
-    return vectors
+    out, step = vectors * np.random.default_rng([size, turn]).choice([-1.0, 1.0], size), 1
+    while step < size:
+        pairs = out.reshape(rows, -1, 2, step)
+        out = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2)
+        step *= 2
+    return out.reshape(rows, size) / np.sqrt(size)
 
 
 def bits(flags: np.ndarray) -> np.ndarray:
@@ -63,35 +60,36 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, aligned
 
 
-class Query:
-    """An anchor's rotated vectors, rounded to ``PLANES`` bits and cut into bit planes."""
+class Queries:
+    """Anchors' rotated vectors, rounded to ``PLANES`` bits and cut into bit planes."""
 
-    def __init__(self, vector: np.ndarray) -> None:
-        rest, size = vector[None], len(vector)
-        self.norm = float(np.linalg.norm(vector))
-        self.planes, self.low, self.step, self.total, self.lost = [], [], [], [], []
+    def __init__(self, vectors: np.ndarray) -> None:
+        rows, size = vectors.shape
+        self.norm = np.linalg.norm(vectors, axis=1)
+        self.planes = np.empty((rows, CODES, PLANES, size // 64), np.uint64)
+        self.low, self.step, self.total, self.lost = np.empty((4, rows, CODES))
+        rest = vectors
         for i in range(CODES):
             rest = rotate(rest, i)
-            low, step = rest.min(), max(np.ptp(rest) / (2**PLANES - 1), 1e-12)
-            level = np.rint((rest[0] - low) / step).astype(np.int64)
+            low = rest.min(1, keepdims=True)
+            step = np.maximum(np.ptp(rest, axis=1, keepdims=True) / (2**PLANES - 1), 1e-12)
+            level = np.rint((rest - low) / step).astype(np.int64)
             near = low + step * level
-            self.planes.append(bits((level >> np.arange(PLANES)[:, None]) & 1))
-            self.low.append(low / np.sqrt(size))
-            self.step.append(step / np.sqrt(size))
-            self.total.append(near.sum() / np.sqrt(size))
-            self.lost.append(float(np.linalg.norm(rest[0] - near)))
-
-    def intervals(self, codes: np.ndarray, aligned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest inner product that each coded vector can have with this one."""
-        middle = np.zeros(len(codes))
+            self.planes[:, i] = bits((level[:, None] >> np.arange(PLANES)[:, None]) & 1)
+            self.low[:, i], self.step[:, i] = low[:, 0] / np.sqrt(size), step[:, 0] / np.sqrt(size)
+            self.total[:, i] = near.sum(1) / np.sqrt(size)
+            self.lost[:, i] = np.linalg.norm(rest - near, axis=1)
+
+    def intervals(self, k: int, codes: np.ndarray, aligned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest inner product that coded vectors (code, word, row) can have with anchor ``k``."""
+        weights = (1 << np.arange(PLANES)).astype(np.float32)
+        middle = np.zeros(codes.shape[2])
         for i in range(CODES):
-            own = codes[:, i]
-            ones = np.bitwise_count(own).sum(1, dtype=np.int64)
-            shared = np.bitwise_count(own[None] & self.planes[i][:, None]).sum(2, dtype=np.int64)
-            inside = self.low[i] * ones + self.step[i] * ((1 << np.arange(PLANES)) @ shared)
-            middle += aligned[:, i] * (2 * inside - self.total[i])
-        error = self.norm * aligned[:, CODES] + aligned[:, :CODES] @ np.array(self.lost)
-        error += 1e-9 * (self.norm * aligned.sum(1) + 1)  # rounding
+            shared = np.bitwise_count(codes[i] & self.planes[k, i, :, :, None]).sum(1, dtype=np.float32)
+            inside = self.low[k, i] * np.bitwise_count(codes[i]).sum(0, dtype=np.int64) + self.step[k, i] * (weights @ shared)
+            middle += aligned[i] * (2 * inside - self.total[k, i])
+        error = self.norm[k] * aligned[CODES] + self.lost[k] @ aligned[:CODES]
+        error += 1e-9 * (self.norm[k] * aligned.sum(0) + 1)  # rounding
         return middle - error, middle + error
 
 
@@ -114,37 +112,50 @@ class Block:
         table = table.sort_by("vec_id")
         column = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind).reshape(table.num_rows, -1)
         self.ids, self.labels = table.column("vec_id").to_numpy(), table.column("label").to_numpy()
-        self.vectors, self.aligned = column("numbers", np.float64), column("aligned", np.float64)
-        self.codes = column("codes", np.uint64).reshape(table.num_rows, CODES, -1)
-
-
-def nearest(rows: Block, anchor_id: int, label: int, vector: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
-    """The ids and scores of the ``k`` most similar other rows of the label."""
-    at = np.flatnonzero((rows.labels == label) & (rows.ids != anchor_id))
-    low, high = Query(vector).intervals(rows.codes[at], rows.aligned[at])
-    at = at[high >= kth_greatest(low, k)]
-    found = scores(rows.vectors[at], vector)
-    for i in np.argsort(-found, kind="stable")[:k]:
-        yield int(rows.ids[at[i]]), int(found[i])
-
-
-def below(rows: Block, label: int, vector: np.ndarray, positives: list[int], k: int, least: int, most: int) -> Iterator[tuple[int, int, int]]:
-    """For each positive score, the ``k`` most similar rows of other labels from ``least`` to ``most`` percent of it."""
-    at = np.flatnonzero(rows.labels != label)
-    low, high = Query(vector).intervals(rows.codes[at], rows.aligned[at])
-    wanted = np.zeros(len(at), bool)
-    for score in positives:
-        floor, ceiling = least * score / 100, most * score / 100
-        sure = low[(low >= floor) & (high <= ceiling)]
-        wanted |= (low <= ceiling) & (high >= max(floor, kth_greatest(sure, k)))
-    at = at[wanted]
-    found = scores(rows.vectors[at], vector)
-    order = np.argsort(-found, kind="stable")
-    for number, score in enumerate(positives):
-        # Compared as Python's whole numbers, which can't overflow.
-        ceiling, floor = most * score // 100, -(-least * score // 100)
-        inside = order[(found[order] <= ceiling) & (found[order] >= floor)][:k]
-        yield from ((number, int(rows.ids[at[i]]), int(found[i])) for i in inside)
+        self.vectors, self.aligned = column("numbers", np.float64), np.ascontiguousarray(column("aligned", np.float64).T)
+        self.codes = np.ascontiguousarray(column("codes", np.uint64).reshape(table.num_rows, CODES, -1).transpose(1, 2, 0))
+
+    def intervals(self, queries: Queries, k: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return queries.intervals(k, self.codes[:, :, at], self.aligned[:, at])
+
+
+class Anchors:
+    """The anchors of one task, ready to be compared with rows."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.rows = table.drop_columns("numbers").to_pylist()
+        self.vectors = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.float64).reshape(table.num_rows, -1)
+        self.queries = Queries(self.vectors)
+
+
+def nearest(rows: Block, anchors: Anchors, k: int) -> Iterator[tuple[int, int, int]]:
+    """Each anchor's id with the ids and scores of the ``k`` most similar other rows of its label."""
+    for n, anchor in enumerate(anchors.rows):
+        at = np.flatnonzero((rows.labels == anchor["label"]) & (rows.ids != anchor["vec_id"]))
+        low, high = rows.intervals(anchors.queries, n, at)
+        at = at[high >= kth_greatest(low, k)]
+        found = scores(rows.vectors[at], anchors.vectors[n])
+        yield from ((anchor["vec_id"], int(rows.ids[at[i]]), int(found[i])) for i in np.argsort(-found, kind="stable")[:k])
+
+
+def below(rows: Block, anchors: Anchors, k: int, least: int, most: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """For each anchor and positive, the ``k`` most similar rows of other labels from ``least`` to ``most`` percent of the positive's score."""
+    for n, anchor in enumerate(anchors.rows):
+        at = np.flatnonzero(rows.labels != anchor["label"])
+        low, high = rows.intervals(anchors.queries, n, at)
+        wanted = np.zeros(len(at), bool)
+        for positive in anchor["positives"]:
+            floor, ceiling = least * positive["positive_score"] / 100, most * positive["positive_score"] / 100
+            sure = low[(low >= floor) & (high <= ceiling)]
+            wanted |= (low <= ceiling) & (high >= max(floor, kth_greatest(sure, k)))
+        at = at[wanted]
+        found = scores(rows.vectors[at], anchors.vectors[n])
+        order = np.argsort(-found, kind="stable")
+        for positive in anchor["positives"]:
+            score = positive["positive_score"]
+            # Bounds are whole numbers of Python's, which can't overflow.
+            inside = order[(found[order] <= most * score // 100) & (found[order] >= -(-least * score // 100))][:k]
+            yield from ((anchor["vec_id"], positive["positive_id"], int(rows.ids[at[i]]), score, int(found[i])) for i in inside)
 
 
 def coded(vectors: DataFrame, size: int, scale: int) -> DataFrame:
@@ -201,22 +212,13 @@ def hard_negatives(
     rows = coded(source, max(64, 1 << (longest - 1).bit_length()), scale)
     n_rows, n_anchors = rows.agg(F.count(F.lit(1)), F.count_if("is_anchor")).first()
     searched = rows.where("is_anchor").select("vec_id", "label", "numbers")
-    vector = lambda row: np.frombuffer(row["numbers"], np.float64)
 
     def positive(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if block.num_rows:
-            near = Block(block)
-            found = [(a["vec_id"], *x) for a in asked.to_pylist() for x in nearest(near, a["vec_id"], a["label"], vector(a), positives)]
+        found = list(nearest(Block(block), Anchors(asked), positives)) if block.num_rows and asked.num_rows else []
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], names=["anchor_id", "positive_id", "positive_score"])
 
     def negative(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if block.num_rows:
-            near = Block(block)
-            for a in asked.to_pylist():
-                for number, partner, score in below(near, a["label"], vector(a), [p["positive_score"] for p in a["positives"]], negatives, least_percent, most_percent):
-                    found.append((a["vec_id"], a["positives"][number]["positive_id"], partner, a["positives"][number]["positive_score"], score))
+        found = list(below(Block(block), Anchors(asked), negatives, least_percent, most_percent)) if block.num_rows and asked.num_rows else []
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in range(5)], names=["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
     if not n_anchors:

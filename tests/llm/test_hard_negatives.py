@@ -52,7 +52,8 @@ def test_intervals_hold_the_inner_product():
     for size in (64, 256):
         rows = rng.standard_normal((500, size)) * rng.choice([1e-3, 1, 300], (500, 1))
         query = rng.standard_normal(size) * 50
-        low, high = hard_negatives.Query(query).intervals(*hard_negatives.encode(rows))
+        codes, aligned = hard_negatives.encode(rows)
+        low, high = hard_negatives.Queries(query[None]).intervals(0, codes.transpose(1, 2, 0), aligned.T)
         exact = rows @ query
         assert ((low <= exact) & (exact <= high)).all()
         assert np.median((high - low) / np.linalg.norm(rows, axis=1) / np.linalg.norm(query)) < 0.2
