@@ -309,6 +309,11 @@ def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sales_by_month(star_schema(spark, source_dir).fact)
 
 
+def margin_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return analytics.margin_by_product_version(s["crm_sales_details"], s["crm_prd_info"])
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_retention(star_schema(spark, source_dir).fact)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.exprs import band, calendar_months, idiv, imean, percent_text
+from ledgerline.functions.exprs import band, calendar_months, idiv, imean, percent_text, text_key
 from ledgerline.plans.explore import by_dimension, regroup
 
 def dated(fact: DataFrame) -> DataFrame:
@@ -290,3 +290,25 @@ def bought_together(lines: DataFrame, companions: int = 5) -> DataFrame:
     ranked = both.withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= companions)
     orders = items.groupBy("product").agg(F.count(F.lit(1)).alias("product_orders"))
     return ranked.join(orders, "product").select(F.col("product").alias("product_number"), "companion_rank", F.col("companion").alias("companion_number"), "shared_orders", "product_orders")
+
+
+def margin_by_product_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Gross margin per product version, each silver sales line costed at the version valid on its order date.
+
+    A version is valid from its start to its end date, both included. A product
+    number filed under two categories can have two valid versions; the line
+    counts for both. Lines without a version (unknown product, no date, sold
+    before the first version) form one row with NULL in the version's columns.
+
+    Lines are summed up per product and day before they meet the versions, so
+    a best seller brings no more rows than there are days. A version that a
+    copy of itself replaces at once ends before it starts and drops out.
+    """
+    daily = sales.groupBy(text_key("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("day")).agg(F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales"))
+    valid = versions.where("prd_end_dt IS NULL OR prd_end_dt >= prd_start_dt").select(text_key("prd_key").alias("number"), "prd_id", "prd_key", "prd_cost", "prd_start_dt", "prd_end_dt")
+    on_sale = (F.col("day") >= F.col("prd_start_dt")) & (F.col("prd_end_dt").isNull() | (F.col("day") <= F.col("prd_end_dt")))
+    costed = daily.join(valid, (F.col("product") == F.col("number")) & on_sale, "left")
+    per_version = costed.groupBy("prd_id", F.col("prd_key").alias("product_number"), F.col("prd_cost").alias("cost")).agg(F.sum("quantity").alias("total_quantity"), F.sum("sales").alias("total_sales"))
+    total_cost = F.col("cost") * F.col("total_quantity")
+    # Without a version there is no cost, so these are NULL there.
+    return per_version.withColumn("total_cost", total_cost).withColumn("gross_margin", F.col("total_sales") - F.col("total_cost"))
