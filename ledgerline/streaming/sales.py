@@ -4,9 +4,12 @@ Order lines arrive as files in a landing folder (any number of lines per
 file, in any batching). Progress lives in a checkpoint folder, so a stopped
 job restarts where it left off: no line is lost and none is counted twice.
 
-* :func:`stream_silver_sales` cleanses each line exactly as the batch silver
-  job does and appends it to a silver sales table (Parquet file sink,
-  exactly-once through its commit log).
+* :func:`append_silver_sales` cleanses each line exactly as the batch silver
+  job does and appends it to a table of the silver layer, readable by name.
+  Each micro-batch is committed with its number, so one that is sent again
+  after a stop isn't added twice.
+* :func:`stream_silver_sales` does the same into a folder without a name
+  (Parquet file sink, exactly-once through its commit log).
 * :func:`stream_sales_by_day` keeps per-day sales totals current. The
   running totals live in the streaming state store (one entry per order
   date, so state is bounded by the calendar), and every micro-batch
@@ -63,6 +66,27 @@ def stream_silver_sales(
     return writer.start(target_dir)
 
 
+def append_silver_sales(
+    warehouse: Warehouse,
+    landing_dir: str,
+    checkpoint_dir: str,
+    table: str = "crm_sales_details",
+    fmt: str = "parquet",
+    files_per_batch: int | None = None,
+    load_time: str = LOAD_TIME,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Cleanse arriving order lines and append them to ``silver.<table>``, each exactly once."""
+    lines = silver_sales(read_sales_stream(warehouse.spark, landing_dir, fmt, files_per_batch), load_time)
+
+    def append(batch: DataFrame, number: int) -> None:
+        warehouse.append_batch(batch, "silver", table, checkpoint_dir, number)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def fact_multiplicity(products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """How many fact rows one order line becomes: dimension rows per product number and per customer id.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.plans import analytics, silver, star
@@ -65,3 +67,34 @@ def test_stream_silver_sales_from_csv_files(spark, data_dir, scratch):
     nulled = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes])
     expected = silver.silver_sales(nulled)
     assert same_bag(spark_rows(spark.read.parquet(target)), spark_rows(expected))
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_lines_appended_by_name_once_after_a_stop_between_batches(spark, data_dir, scratch, monkeypatch, committed):
+    source = f"{data_dir}/odd"
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace=f"t_append_{committed}".lower())
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    spark.read.parquet(f"{source}/crm_sales_details.parquet").repartition(6).write.parquet(landing)
+    append, commit = Warehouse.append_batch, Warehouse._commit
+
+    def lost_after_commit(self, df, layer, name, writer, batch):
+        append(self, df, layer, name, writer, batch)
+        if committed and batch == 1:
+            raise RuntimeError("lost")
+
+    def lost_before_commit(self, df, root, writer, batch):
+        if not committed and batch == 1:
+            df.write.parquet(f"{root}/rows/_folder=bunfinished")
+            raise RuntimeError("lost")
+        commit(self, df, root, writer, batch)
+
+    monkeypatch.setattr(Warehouse, "append_batch", lost_after_commit)
+    monkeypatch.setattr(Warehouse, "_commit", lost_before_commit)
+    run = lambda: sales.append_silver_sales(wh, landing, ckpt, files_per_batch=2).awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        run()
+    expected = spark_rows(silver.silver_sales(read_sources(spark, source)["crm_sales_details"]))
+    assert 0 < wh.table("silver", "crm_sales_details").count() < len(expected)
+    monkeypatch.undo()
+    run()
+    assert same_bag(spark_rows(spark.table(f"{wh.database('silver')}.crm_sales_details")), expected)

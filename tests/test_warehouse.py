@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import Description, Warehouse
 
 
 def test_replace_switches_versions_and_keeps_old_ones(spark, scratch):
@@ -58,3 +58,50 @@ def test_audit_log_appends(spark, scratch):
     wh.append_table(spark.createDataFrame([("r1",)], "run STRING"), "audit", "log")
     wh.append_table(spark.createDataFrame([("r2",)], "run STRING"), "audit", "log")
     assert sorted(r.run for r in wh.table("audit", "log").collect()) == ["r1", "r2"]
+
+
+def test_a_stop_while_columns_change_keeps_the_old_version(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_columns")
+    wh.replace_table(spark.range(1), "gold", "t")
+    run = spark.sql
+
+    def stop(statement, *args, **kwargs):
+        if "VIEW" in statement:
+            raise RuntimeError("stopped")
+        return run(statement, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", stop)
+    with pytest.raises(RuntimeError):
+        wh.replace_table(spark.createDataFrame([("a", 1)], "name STRING, n INT"), "gold", "t")
+    monkeypatch.undo()
+    assert wh.table("gold", "t").columns == ["id"] and wh.table("gold", "t").count() == 1
+
+
+def test_descriptions_stay_when_a_table_is_replaced(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_described")
+    wh.replace_table(spark.range(1), "gold", "t", Description("It's a table", {"id": "the row's \\ number"}))
+    wh.replace_table(spark.range(2).selectExpr("id", "'x' AS more"), "gold", "t")
+    assert spark.catalog.getTable(f"{wh.database('gold')}.t").description == "It's a table"
+    columns = {c.name: c.description for c in spark.catalog.listColumns(f"{wh.database('gold')}.t")}
+    assert columns == {"id": "the row's \\ number", "more": ""}
+
+
+def test_a_published_set_stays_together_while_its_tables_are_replaced(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_set")
+    for rows in (1, 2):
+        wh.replace_table(spark.range(rows), "gold", "a")
+        wh.replace_table(spark.range(rows), "gold", "b")
+        if rows == 1:
+            wh.publish("gold", ["a", "b"])
+    wh.replace_table(spark.range(3), "gold", "a")
+    assert {name: df.count() for name, df in wh.published("gold").items()} == {"a": 1, "b": 1}
+    wh.publish("gold", ["a", "b"])
+    assert {name: df.count() for name, df in wh.published("gold").items()} == {"a": 3, "b": 2}
+
+
+def test_batches_are_added_once_to_what_a_table_has(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_batches")
+    wh.replace_table(spark.range(2), "silver", "t")
+    for writer, batch in (("one", 0), ("one", 0), ("one", 1), ("two", 0)):
+        wh.append_batch(spark.range(10, 11), "silver", "t", writer, batch)
+    assert sorted(r.id for r in wh.table("silver", "t").collect()) == [0, 1, 10, 10, 10]
