@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import AS_OF, LOAD_TIME
-from ledgerline.plans import analytics, checks, explore, loads, reports, silver, star
+from ledgerline.plans import analytics, catalogue, checks, dashboard, explore, loads, reports, silver, star
 from ledgerline.sources.extracts import read_sources
 from ledgerline.sources.warehouse import Warehouse
 
@@ -180,6 +180,16 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.column_profile({"dim_customers": st.customers, "dim_products": st.products, "fact_sales": st.fact})
 
 
+def gold_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    publish_gold(spark, source_dir)
+    return catalogue.gold_catalogue(Warehouse.for_session(spark))
+
+
+def gold_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    publish_gold(spark, source_dir)
+    return dashboard.gold_dashboard(Warehouse.for_session(spark).published("gold"))
+
+
 # Exploration.
 
 

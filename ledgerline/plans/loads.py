@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import AS_OF, LOAD_TIME
+from ledgerline.plans.catalogue import DESCRIPTIONS
 from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
@@ -81,7 +82,7 @@ class LoadAudit:
             return self.done[layer, name]
         started = time.monotonic()
         try:
-            written = self.warehouse.replace_table(make(), layer, name)
+            written = self.warehouse.replace_table(make(), layer, name, DESCRIPTIONS.get(name) if layer == "gold" else None)
         except Exception as exc:
             self.record(layer, name, None, "failed", time.monotonic() - started, f"{type(exc).__name__}: {exc}")
             self.persist()
@@ -146,7 +147,8 @@ def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
     """Build and publish the star schema and both reports from the current silver tables.
 
     The dimensions are written first and the fact is built from the
-    written dimensions, so its keys agree with them by construction.
+    written dimensions, so its keys agree with them by construction. At the end
+    the five versions are listed as a set, for readers that combine them.
     """
     wh = audit.warehouse
     silver = {name: wh.table("silver", name) for name in EXTRACTS}
@@ -173,6 +175,7 @@ def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
             },
         )
     )
+    wh.publish("gold", PUBLISHED)
     return counts
 
 
