@@ -146,6 +146,14 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.counts_frame(spark, counts)
 
 
+def cleansing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    audit = loads.LoadAudit(Warehouse.for_session(spark))
+    loads.load_bronze(audit, source_dir)
+    report = loads.load_silver_reporting(audit, AS_OF, LOAD_TIME)
+    audit.persist()
+    return report
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     audit = loads.LoadAudit(Warehouse.for_session(spark))
     loads.load_bronze(audit, source_dir)

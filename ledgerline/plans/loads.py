@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import AS_OF, LOAD_TIME
 from ledgerline.plans.catalogue import DESCRIPTIONS
+from ledgerline.plans.repairs import RepairCounts
 from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
@@ -143,6 +144,15 @@ def load_silver(audit: LoadAudit, as_of: str = AS_OF, load_time: str = LOAD_TIME
     return audit.load_all("silver", {name: (lambda n=name: silver[n]) for name in EXTRACTS})
 
 
+def load_silver_reporting(audit: LoadAudit, as_of: str = AS_OF, load_time: str = LOAD_TIME) -> DataFrame:
+    """Load silver like :func:`load_silver` and publish ``audit.cleansing_report``, the rows dropped or repaired."""
+    wh = audit.warehouse
+    counted = RepairCounts({name: wh.table("bronze", name) for name in EXTRACTS}, as_of, load_time)
+    audit.load_all("silver", {name: (lambda n=name: counted.tables[n]) for name in EXTRACTS})
+    wh.replace_table(counted.report(), "audit", "cleansing_report")
+    return wh.table("audit", "cleansing_report")
+
+
 def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
     """Build and publish the star schema and both reports from the current silver tables.
 

@@ -3,10 +3,13 @@
 Each job is a single projection over its bronze table, except customers
 (one row kept per id) and products (each version's end date comes from the
 next version). Every silver row carries ``dwh_create_date``, the load time.
+``keep`` names further bronze columns to pass on unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +36,14 @@ from ledgerline.operators.cleanse import (
     strip_prefix,
     trim_columns,
 )
+from ledgerline.sources.schemas import SILVER_SCHEMAS
 
 
 def load_stamp(load_time: str) -> F.Column:
     return F.lit(load_time).cast("timestamp_ntz").alias("dwh_create_date")
 
 
-def silver_customers(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
+def silver_customers(bronze: DataFrame, load_time: str = LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
     """One current row per customer id, names trimmed, codes decoded.
 
     Rows without an id are dropped. Per id the row with the latest create
@@ -55,10 +59,11 @@ def silver_customers(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame
     )
     cleaned = trim_columns(latest, ["cst_firstname", "cst_lastname"])
     cleaned = decode(decode(cleaned, "cst_marital_status", MARITAL_STATUS), "cst_gndr", GENDER_CODES)
-    return stamp_load_time(cleaned, load_time)
+    columns = SILVER_SCHEMAS["crm_cust_info"].names
+    return stamp_load_time(cleaned, load_time).select(*columns, *keep)
 
 
-def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
+def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
     """Every product version, with category id and product number split out of the key.
 
     Missing costs become 0; line codes are decoded. A version's end date is
@@ -77,10 +82,11 @@ def silver_products(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
         load_stamp(load_time),
+        *keep,
     )
 
 
-def silver_sales(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
+def silver_sales(bronze: DataFrame, load_time: str = LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
     """Every order line with parsed dates and repaired amount and price.
 
     Map-only: each line is cleansed on its own, so this also runs unchanged
@@ -97,25 +103,28 @@ def silver_sales(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
         "sls_quantity",
         repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         load_stamp(load_time),
+        *keep,
     )
 
 
-def silver_demographics(bronze: DataFrame, as_of: str = AS_OF, load_time: str = LOAD_TIME) -> DataFrame:
+def silver_demographics(bronze: DataFrame, as_of: str = AS_OF, load_time: str = LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
     """Demographic rows with the ``NAS`` prefix stripped, future birth dates nulled and gender mapped."""
     return bronze.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
         map_codes("gen", GENDER_TEXT).alias("gen"),
         load_stamp(load_time),
+        *keep,
     )
 
 
-def silver_locations(bronze: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
+def silver_locations(bronze: DataFrame, load_time: str = LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
     """Location rows with dashes removed from customer numbers and countries named."""
     return bronze.select(
         remove_chars("cid", "-").alias("cid"),
         normalise_country("cntry").alias("cntry"),
         load_stamp(load_time),
+        *keep,
     )
 
 
