@@ -28,7 +28,7 @@ from ledgerline.plans.repairs import RepairCounts
 from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
-from ledgerline.sources.extracts import read_sources
+from ledgerline.sources.extracts import read_sources, source_fingerprint
 from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, REPORTS, STRING, TIMESTAMP, schema
 from ledgerline.sources.warehouse import Warehouse
 
@@ -45,7 +45,10 @@ class LoadFailed(RuntimeError):
 
 @dataclass
 class LoadAudit:
-    """Audit entries of one refresh run, persisted to ``audit.load_audit``."""
+    """Audit entries of one refresh run, persisted to ``audit.load_audit``.
+
+    The id of a run that loads extracts begins with the fingerprint of their files.
+    """
 
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -55,8 +58,11 @@ class LoadAudit:
     lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
-    def resume(cls, warehouse: Warehouse) -> LoadAudit:
-        """The last stored run, with the tables it has loaded; a new run if it finished or there is none."""
+    def resume(cls, warehouse: Warehouse, source: str = "") -> LoadAudit:
+        """The last stored run, with the tables it has loaded; a new run if it finished or there is none.
+
+        A run that didn't load the files with the fingerprint ``source`` isn't resumed.
+        """
         name = f"{warehouse.database('audit')}.load_audit"
         if not warehouse.spark.catalog.tableExists(name):
             return cls(warehouse)
@@ -65,7 +71,7 @@ class LoadAudit:
         # One row per table of the warehouse, and per failure.
         entries = [tuple(r) for r in stored.join(F.broadcast(last), "run_id").select(*AUDIT_SCHEMA.names).collect()]
         done = {(e[1], e[2]): e[3] for e in entries if e[4] == "ok"}
-        if not entries or all(("gold", name) in done for name in PUBLISHED):
+        if not entries or not entries[0][0].startswith(source) or all(("gold", name) in done for name in PUBLISHED):
             return cls(warehouse)
         return cls(warehouse, entries[0][0], entries, len(entries), done)
 
@@ -132,6 +138,8 @@ def load_bronze(
     audit: LoadAudit, source_dir: str, fmt: str = "parquet", layout: dict[str, str] | None = None
 ) -> dict[str, int]:
     """Read the six extracts under their declared schemas and replace the bronze tables."""
+    if not audit.entries:
+        audit.run_id = f"{source_fingerprint(audit.warehouse.spark, source_dir, fmt, layout)}-{audit.run_id}"
     extracts = read_sources(audit.warehouse.spark, source_dir, fmt, layout)
     return audit.load_all("bronze", {name: (lambda n=name: extracts[n]) for name in EXTRACTS})
 
@@ -201,11 +209,12 @@ def refresh_warehouse(
     """Extracts to bronze, silver and gold, in that order, with the audit persisted after each.
 
     ``as_of``, the date that ages and future dates are judged by, defaults to today.
-    ``resume`` completes the last run if it stopped: tables in its stored
-    audit are kept, the others are loaded and recorded under the same run.
+    ``resume`` completes the last run if it stopped and the extracts are still
+    the same files: tables in its stored audit are kept, the others are loaded
+    and recorded under the same run. Otherwise everything is loaded.
     """
     as_of = as_of or date.today().isoformat()
-    audit = LoadAudit.resume(warehouse) if resume else LoadAudit(warehouse)
+    audit = LoadAudit.resume(warehouse, source_fingerprint(warehouse.spark, source_dir, fmt, layout)) if resume else LoadAudit(warehouse)
     load_bronze(audit, source_dir, fmt, layout)
     audit.persist()
     load_silver(audit, as_of, load_time)

@@ -72,3 +72,12 @@ def read_sources(
         name: read_extract(spark, extract_path(source_dir, name, fmt, layout), BRONZE_SCHEMAS[name], fmt)
         for name in EXTRACTS
     }
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, fmt: str = "parquet", layout: dict[str, str] | None = None) -> str:
+    """A text that changes when any file of the six extracts is added, removed or written again."""
+    paths = [extract_path(source_dir, name, fmt, layout) for name in EXTRACTS]
+    # Only the files' names, sizes and times are read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}-{(found[1] or 0) % 2**64:016x}"

@@ -124,3 +124,21 @@ def test_resumed_refresh_keeps_what_the_stopped_run_loaded(spark, data_dir, scra
     assert audit.count() == audit.select("layer", "table_name").distinct().count() == 17
     # Nothing is left to resume, so the next refresh is a run of its own.
     assert loads.LoadAudit.resume(wh).run_id != stopped.run_id
+
+
+@pytest.mark.parametrize("change", ["another folder", "a file written again"])
+def test_a_refresh_of_changed_extracts_is_not_resumed(spark, data_dir, scratch, change):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace=f"t_changed_{len(change)}")
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second") if change == "another folder" else os.path.join(scratch, "first")
+    drop = lambda source, target, names: [spark.read.parquet(f"{data_dir}/{source}/{n}.parquet").write.mode("overwrite").parquet(f"{target}/{n}.parquet") for n in names]
+    drop("sf0.001", first, EXTRACTS)
+    stopped = loads.LoadAudit(wh)
+    loads.load_bronze(stopped, first)
+    loads.load_silver(stopped)
+    stopped.persist()
+    drop("odd", second, EXTRACTS if second != first else ["crm_cust_info"])
+    loads.refresh_warehouse(wh, second, resume=True)
+    now = read_sources(spark, second)["crm_cust_info"]
+    assert same_bag(spark_rows(wh.table("bronze", "crm_cust_info")), spark_rows(now))
+    assert wh.table("silver", "crm_cust_info").count() == now.where("cst_id IS NOT NULL").select("cst_id").distinct().count()
+    assert wh.table("gold", "dim_customers").select("customer_id").distinct().count() == wh.table("silver", "crm_cust_info").count()
