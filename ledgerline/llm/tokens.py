@@ -1,8 +1,9 @@
 """Token ids of whole texts with a word-level BPE vocabulary.
 
 The vocabulary never joins text across white space, so each distinct word is
-tokenised once per worker and looked up from then on. The vocabulary file is
-read where the job is defined and travels to the executors with it.
+tokenised once per worker. All words of a batch are hashed together and looked
+up in one go; a 64-bit hash stands for its word. The vocabulary file is read
+where the job is defined and travels to the executors with it.
 """
 
 from __future__ import annotations
@@ -13,11 +14,17 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerline.llm.words import ragged, utf8
+from ledgerline.llm.words import U64, ragged, span_hashes, utf8, words
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 600_000
+#: Places of the word table, as a power of two; at most a third are taken.
+PLACES = 23
+HELD_WORDS = (1 << PLACES) // 3
+#: Words tokenised at a time; longer lists take the tokeniser more time for each.
+LEARNED = 1000
 _open: dict[str, "WordTokens"] = {}
 
 
@@ -62,6 +69,47 @@ class TokenStore:
         return self.ids[ragged(self.bounds[at], lengths)], ends[np.concatenate(([0], np.cumsum([len(x) for x in texts], dtype=np.int64)))]
 
 
+class WordTable:
+    """Token ids of distinct words, found by the words' hashes; forgets all when it holds ``HELD_WORDS``."""
+
+    def __init__(self) -> None:
+        self.places = np.full(1 << PLACES, -1, np.int32)
+        self.hashes = np.zeros(1 << 18, U64)
+        self.bounds = np.zeros(1 + (1 << 18), np.int64)
+        self.ids = np.zeros(1 << 20, np.uint32)
+        self.size = 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1."""
+        place = (hashes >> U64(64 - PLACES)).astype(np.int64)
+        found = self.places[place]
+        others = np.flatnonzero((self.hashes[found] != hashes) & (found >= 0))
+        while len(others):
+            place[others] = (place[others] + 1) % len(self.places)
+            found[others] = self.places[place[others]]
+            others = others[(self.hashes[found[others]] != hashes[others]) & (found[others] >= 0)]
+        return found
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Keep the ids of distinct new words, given one after the other."""
+        size, used = self.size + len(hashes), int(self.bounds[self.size])
+        if size > len(self.hashes):
+            self.hashes = np.concatenate((self.hashes, np.zeros(size, U64)))
+            self.bounds = np.concatenate((self.bounds, np.zeros(size, np.int64)))
+        if used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros(used + len(ids), np.uint32)))
+        self.hashes[self.size : size] = hashes
+        self.bounds[self.size + 1 : size + 1] = used + np.cumsum(lengths)
+        self.ids[used : used + len(ids)] = ids
+        place, number = (hashes >> U64(64 - PLACES)).astype(np.int64), np.arange(self.size, size, dtype=np.int32)
+        while len(number):
+            free = np.flatnonzero(self.places[place] < 0)
+            self.places[place[free]] = number[free]  # of several for one place, the last stays
+            left = self.places[place] != number
+            place, number = (place[left] + 1) % len(self.places), number[left]
+        self.size = size
+
+
 class WordTokens:
     """A tokeniser that runs once per distinct word."""
 
@@ -69,19 +117,41 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.store = TokenStore()
+        self.table = WordTable()
 
-    def learn(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words, one after the other, and how many each has."""
-        encoded = self.tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
+        ids, lengths = [], []
+        for at in range(0, len(new), LEARNED):
+            some = new[at : at + LEARNED]
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's ids."""
         data, bounds = utf8(column)
-        texts = (data[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-        # Special tokens in a text are told from others by their case.
-        return self.store.look_up([(x if b"<|" in x else x.lower()).split() for x in texts], self.learn)
+        found = words(data, bounds)
+        hashes = found.hashes
+        # Special tokens are told from other words by their case, so it counts in texts that may have some.
+        special = pc.match_substring(pc.fill_null(column, ""), "<|").to_numpy(zero_copy_only=False)
+        if special.any():
+            cased = np.repeat(special, np.diff(found.bounds))
+            hashes[cased] = span_hashes(data, found.starts[cased], found.ends[cased])
+        if self.table.size > HELD_WORDS:
+            self.table = WordTable()
+        at = self.table.find(hashes)
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new, first = np.unique(hashes[missing], return_index=True)
+            spans = zip(found.starts[missing[first]].tolist(), found.ends[missing[first]].tolist())
+            self.table.add(new, *self.learn([data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]))
+            at[missing] = self.table.find(hashes[missing])
+        starts = self.table.bounds[at]
+        lengths = self.table.bounds[at + 1] - starts
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        return self.table.ids[ragged(starts, lengths)], ends[found.bounds]
 
 
 def word_tokens(definition: str) -> WordTokens:
