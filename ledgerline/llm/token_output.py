@@ -78,7 +78,8 @@ def packed_matrices(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     comes from and how many of its ids come before, so :func:`unpack` returns
     every document's ids. Longer documents are cut, nothing is dropped. NULL
     texts count as empty (just the end id); NULL and repeated ids are kept.
-    Tasks pack ``pool_tokens`` ids at a time, which bounds their memory.
+    Tasks pack ``pool_tokens`` ids at a time, which bounds their memory. An id
+    beyond 16 bits is an error.
     """
     source = texts(docs, id_column, text_column)
     broadcast = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_dir))
@@ -98,7 +99,10 @@ def packed_matrices(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
             yield from packed(pool, number)
 
     def packed(pool: list[tuple[np.ndarray, np.ndarray, pa.Array]], number: int) -> Iterator[pa.RecordBatch]:
-        ids = np.concatenate([x[0] for x in pool]).astype("<u2")
+        ids = np.concatenate([x[0] for x in pool])
+        if ids.max(initial=0) > 0xFFFF:
+            raise ValueError(f"token id {ids.max()} doesn't fit 16 bits")
+        ids = ids.astype("<u2")
         bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(x[1]) for x in pool]))))
         owners = pa.concat_arrays([x[2] for x in pool])
         text, piece, length = cut(bounds, capacity)

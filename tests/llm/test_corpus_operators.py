@@ -315,3 +315,22 @@ def test_long_texts_hash_like_their_words():
     text = ("word " * 700_000) + "y" * 3_000_000
     found = words.words(*words.utf8(pa.array([text, None, "Word"])))
     assert len(found.hashes) == 700_002 and len(set(found.hashes[:700_000].tolist())) == 1 and found.hashes[-1] == found.hashes[0]
+
+
+def test_words_are_tokenised_as_in_their_texts(monkeypatch):
+    """Also when the table of words is crowded, and when it starts anew between batches."""
+    monkeypatch.setattr(tokens, "PLACES", 12)
+    monkeypatch.setattr(tokens, "HELD_WORDS", 1500)
+    rng = random.Random(8)
+    odd = ["It's", "ΣΑΣ", "e\u0301te\u0301", "don't!", "x<|endoftext|>Y", "<|ENDOFTEXT|>", "Straße,", "a\u00a0b", "10.000", "😀😀", "\u0345"]
+    tokeniser = tokens.WordTokens(tokens.vocabulary())
+    for _ in range(6):
+        texts = [" ".join(rng.choice(odd) if rng.random() < 0.1 else sentence(rng, 1).title() for _ in range(rng.randint(0, 60))) for _ in range(30)] + ["", None]
+        ids, bounds = tokeniser.encode(pa.array(texts))
+        expected = [tokeniser.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
+
+
+def test_ids_beyond_sixteen_bits_are_refused(spark):
+    with pytest.raises(Exception, match="doesn't fit 16 bits"):
+        token_output.packed_matrices(spark.createDataFrame([(1, "a", *[None] * 4)], SCHEMA), end_id=70000).collect()
