@@ -84,6 +84,8 @@ class Model(NamedTuple):
 
     def judge(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each text: the best language's number (one past the last: none), its score, and whether it's accepted."""
+        if not self.languages:
+            return np.zeros(len(column), np.int64), np.zeros(len(column)), np.zeros(len(column), bool)
         entropy, length = self.entropies(column)
         best = entropy.argmin(1)
         lowest = entropy[np.arange(len(best)), best]
@@ -144,6 +146,7 @@ def learn(labelled: DataFrame, per_language: int = 1500) -> Model:
 
     At most ``per_language`` whole documents of each language are used, those
     whose ids hash lowest; every fifth of them sets the limits for rejection.
+    Without any labelled text the model knows no language.
     """
     # A language may have most documents, so parts of it are ranked first; the lowest of all are among the lowest of each part.
     part, whole = (Window.partitionBy("lang", *keys).orderBy("pick", "doc_id") for keys in ([F.pmod("pick", F.lit(PARTS))], []))
@@ -168,7 +171,7 @@ def learn(labelled: DataFrame, per_language: int = 1500) -> Model:
     table = counted.groupBy("lang", "gram").agg(F.sum("times").alias("times")).toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
     if not languages:
-        raise ValueError("no labelled document has text and a language")
+        return Model([], [], [], [], [], 0.0)
     language = np.searchsorted(np.array(languages), np.array(table.column("lang").to_pylist()))
     model = kneser_ney(languages, language, table.column("gram").to_numpy(), table.column("times").to_numpy())
 
@@ -190,7 +193,7 @@ def predict(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colum
 
     ``score`` is the winner's share of probability after 20 characters typical
     of the text. A text without letters, or NULL, is ``und`` with score 0 and
-    not accepted; so is none of the known languages' texts. Texts of up to 40
+    not accepted, and neither is any text if the model knows no language. Texts of up to 40
     characters are too short to be rejected for their cross-entropy.
     """
     source = texts(docs, id_column, text_column)
