@@ -1,7 +1,9 @@
 """Prepare the ``documents`` table of a folder for training, stage by stage.
 
 Each stage takes what the one before it kept and returns the columns of
-documents; the last one returns the packed pieces.
+documents; the last one returns the packed pieces. Texts that are NULL or have no
+letter go in the first stage, and those that a later one leaves without any
+word go with it. Of equal texts one stays. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def single_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without runs of lines that an earlier document has."""
-    return measured(line_dedup.without_repeated_lines(docs).select(*docs.columns))
+    return filled(line_dedup.without_repeated_lines(docs).select(*docs.columns))
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def single_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def single_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document has."""
-    return measured(passages.without_shared_passages(docs))
+    return filled(passages.without_shared_passages(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +44,9 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs)
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """The documents with ``n_chars`` of their present texts."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def filled(docs: DataFrame) -> DataFrame:
+    """The documents that still have a word, with ``n_chars`` of their present texts."""
+    return docs.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
