@@ -107,10 +107,8 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
-    customers = star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return star.fact_orphans(s["crm_sales_details"], products, customers)
+    products, customers = product_dimension(spark, source_dir), customer_dimension(spark, source_dir)
+    return star.fact_orphans(silver_tables(spark, source_dir)["crm_sales_details"], products, customers)
 
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +216,7 @@ def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.order_date_range(star_schema(spark, source_dir).fact)
+    return explore.order_date_range(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,11 +224,11 @@ def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.sales_totals(star_schema(spark, source_dir).fact)
+    return explore.sales_totals(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.order_counts(star_schema(spark, source_dir).fact)
+    return explore.order_counts(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,7 +310,7 @@ def bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_by_day(star_schema(spark, source_dir).fact)
+    return analytics.sales_by_day(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def sales_by_month_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,19 +343,19 @@ def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def running_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.running_sales_monthly(star_schema(spark, source_dir).fact)
+    return analytics.running_sales_monthly(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def running_sales_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.running_sales_yearly(star_schema(spark, source_dir).fact)
+    return analytics.running_sales_yearly(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def running_sales_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.running_sales_partitioned(star_schema(spark, source_dir).fact)
+    return analytics.running_sales_partitioned(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def sales_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_year_to_date(star_schema(spark, source_dir).fact)
+    return analytics.sales_year_to_date(star.unkeyed_sales(silver_tables(spark, source_dir)))
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:

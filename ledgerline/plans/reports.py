@@ -10,7 +10,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import AS_OF
@@ -97,11 +97,12 @@ def report_products(
     NULL product columns.
     """
     today = F.lit(as_of).cast("date")
-    dim = products.select("product_key", *PRODUCT_GROUP)
+    # Product rows that agree in all columns of the report form one group, named by its smallest key.
+    alike = Window.partitionBy(*PRODUCT_GROUP)
+    dim = products.select("product_key", *PRODUCT_GROUP).withColumn("product_group", F.min("product_key").over(alike))
     lines = fact.select("product_key", "price", "customer_key", "order_number", "quantity", "sales_amount", "order_date")
-    joined = lines.join(dim, "product_key", "left")
-    group = list(PRODUCT_GROUP[:3]) + (["price"] if by_price else []) + list(PRODUCT_GROUP[3:])
-    per = joined.groupBy(*group).agg(
+    joined = lines.join(dim.select("product_key", "product_group"), "product_key", "left")
+    per = joined.groupBy("product_group", *(["price"] if by_price else [])).agg(
         F.count_distinct("customer_key").alias("total_customers"),
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("quantity").alias("total_quantity_sold"),
@@ -109,6 +110,7 @@ def report_products(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    per = per.join(dim.where("product_key = product_group").drop("product_key"), "product_group", "left")
     lifespan = calendar_months("first_order_date", "last_order_date")
     sales, orders = F.col("total_sales"), F.col("total_orders")
     head = list(PRODUCT_GROUP[:3]) + (["price"] if by_price else []) + ["product_line", "subcategory", "start_date"]

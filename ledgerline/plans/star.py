@@ -163,6 +163,45 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+def fact_multiplicity(products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How many fact rows one order line becomes: dimension rows per product number and per customer id.
+
+    A line matching k product rows and m customer rows appears k * m times in
+    the fact (a missing match counts as one), so it adds k * m times its
+    amount to its day.
+    """
+    per_product = products.groupBy(text_key("product_number").alias("_pk")).agg(F.count(F.lit(1)).alias("_pm"))
+    per_customer = customers.groupBy(F.col("customer_id").alias("_ck")).agg(F.count(F.lit(1)).alias("_cm"))
+    return per_product, per_customer
+
+
+def unkeyed_sales(silver: dict[str, DataFrame]) -> DataFrame:
+    """The rows of :func:`fact_sales` without their keys, for figures that need none.
+
+    Neither dimension is numbered or written; a line only has to appear as often
+    as in the fact.
+    """
+    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], keyed=False)
+    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], keyed=False)
+    # Lines without several matches, nearly all, aren't repeated.
+    per_product, per_customer = fact_multiplicity(products, customers)
+    matched = (
+        silver["crm_sales_details"].withColumn("_pk", text_key("sls_prd_key"))
+        .join(per_product.where("_pm > 1"), "_pk", "left")
+        .join(per_customer.where("_cm > 1"), F.col("sls_cust_id") == F.col("_ck"), "left")
+    )
+    lines = repeat_rows(matched, F.coalesce("_pm", F.lit(1)) * F.coalesce("_cm", F.lit(1)))
+    return lines.select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+    )
+
+
 def fact_orphans(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver order lines whose product number or customer id finds no dimension row.
 

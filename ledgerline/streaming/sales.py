@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import LOAD_TIME
 from ledgerline.functions.exprs import text_key
 from ledgerline.plans.silver import silver_sales
+from ledgerline.plans.star import fact_multiplicity
 from ledgerline.sources.extracts import CSV_OPTIONS
 from ledgerline.sources.schemas import BRONZE_SCHEMAS
 from ledgerline.sources.warehouse import Warehouse
@@ -87,18 +88,6 @@ def append_silver_sales(
     return writer.start()
 
 
-def fact_multiplicity(products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How many fact rows one order line becomes: dimension rows per product number and per customer id.
-
-    A line matching k product rows and m customer rows appears k * m times in
-    the fact (a missing match counts as one), so it adds k * m times its
-    amount to its day.
-    """
-    per_product = products.groupBy(text_key("product_number").alias("_pk")).agg(F.count(F.lit(1)).alias("_pm"))
-    per_customer = customers.groupBy(F.col("customer_id").alias("_ck")).agg(F.count(F.lit(1)).alias("_cm"))
-    return per_product, per_customer
-
-
 def daily_amounts(
     lines: DataFrame, per_product: DataFrame, per_customer: DataFrame
 ) -> DataFrame:
