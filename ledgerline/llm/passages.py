@@ -200,14 +200,15 @@ def whole_runs(places: np.ndarray, lines: np.ndarray, least_words: int, count: i
 def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> DataFrame:
     """The words around shared seeds, in blocks of ``BLOCK``.
 
-    ``words`` has their hashes; ``runs`` the hashes, and ``run_places`` the
-    places, of the runs of :func:`whole_runs` that begin in the block.
+    ``words`` has their hashes; ``runs`` the hashes, and ``run_starts`` the
+    first words, of the runs of :func:`whole_runs` that begin in the block.
+    Rows equal in id and text give equal blocks.
     """
     place = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
     line = F.xxhash64("source_id", F.col("source_place") - F.col("place"))
     lists = located.groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 32).alias("_version")).agg(F.collect_set(F.struct(place.alias("place"), line.alias("line"))).alias("places"))
     found = source.join(lists, source["doc_id"].eqNullSafe(lists["_id"]) & (source["version"] == lists["_version"])).select("doc_id", "version", "places", "text")
-    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType(), runs=ArrayType(LongType()), run_places=ArrayType(LongType()))
+    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType(), runs=ArrayType(LongType()), run_starts=ArrayType(IntegerType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -215,11 +216,11 @@ def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> Data
             hashes = found.hashes.astype("<u4")
             power, inverse = powers(len(hashes) + 1)
             total = np.concatenate((np.zeros(1, U64), np.cumsum(found.hashes * power[:-1])))
-            text, block, cut, runs, run_places = [], [], [], [], []
+            text, block, cut, runs, run_starts = [], [], [], [], []
             seeds = batch.column("places")
             all_places, all_lines = (seeds.values.field(i).to_numpy() for i in (0, 1))
             cuts = seeds.offsets.to_numpy()
-            for i, version in enumerate(batch.column("version").to_pylist()):
+            for i in range(batch.num_rows):
                 first, last = found.bounds[i : i + 2].tolist()
                 places, lines = all_places[cuts[i] : cuts[i + 1]].astype(np.int64), all_lines[cuts[i] : cuts[i + 1]]
                 order = np.argsort(places)
@@ -234,12 +235,12 @@ def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> Data
                     cut.append(hashes[first + k * BLOCK : min(last, first + (k + 1) * BLOCK)].tobytes())
                     a, b = np.searchsorted(starts, (k * BLOCK, (k + 1) * BLOCK))
                     runs.append(run[a:b])
-                    run_places.append((version << 32) + starts[a:b])
+                    run_starts.append(starts[a:b])
             owner = pa.array(text, pa.int64())
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (runs, run_places)]
+            lists = [pa.array(runs, pa.list_(pa.int64())), pa.array(run_starts, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("doc_id", "version")), pa.array(block, pa.int32()), pa.array(cut, pa.binary()), *lists], names=schema.names)
 
-    return found.mapInArrow(rows, schema).dropDuplicates(["doc_id", "version", "block"])
+    return found.mapInArrow(rows, schema)
 
 
 def aligned(found: DataFrame, blocks: DataFrame, least_words: int, least_equal: float) -> DataFrame:
@@ -254,7 +255,7 @@ def aligned(found: DataFrame, blocks: DataFrame, least_words: int, least_equal:
     blocks = blocks.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("block").alias("_block"), "words")
     match = needed["doc_id"].eqNullSafe(blocks["_id"]) & (needed["version"] == blocks["_version"]) & (needed["block"] == blocks["_block"])
     part = F.struct("side", "block", "words")
-    parts = needed.join(blocks, match).groupBy("chain").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    parts = needed.join(blocks, match).groupBy("chain").agg(F.sort_array(F.collect_set(part)).alias("parts"))
     joined = found.join(parts, "chain")
     schema = fields(joined, "doc_id", "version", "source_id", start_word=IntegerType(), n_words=IntegerType(), source_word=IntegerType(), equal_share=DoubleType())
 
@@ -303,7 +304,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50, least_equal: float =
     shared = found.join(repeated(found), "seed").checkpoint()
     located = first_places(shared)
     blocks = word_blocks(source, located, least_words).checkpoint()
-    runs = blocks.select("doc_id", F.explode(F.arrays_zip("runs", "run_places")).alias("run")).select(F.col("run.runs").alias("seed"), "doc_id", F.col("run.run_places").alias("place"))
+    runs = blocks.select("doc_id", "version", F.explode(F.arrays_zip("runs", "run_starts")).alias("run"))
+    runs = runs.select(F.col("run.runs").alias("seed"), "doc_id", (F.shiftleft("version", 32) + F.col("run.run_starts")).alias("place"))
     other = ~F.col("doc_id").eqNullSafe(F.col("source_id")) | (F.shiftright("place", 32) != F.shiftright("source_place", 32))
     matches = located.union(first_places(runs.join(repeated(runs), "seed").checkpoint())).where(other)
     version, word = (lambda place: F.shiftright(place, 32)), (lambda place: F.col(place).bitwiseAND(0xFFFFFFFF).cast("int"))
