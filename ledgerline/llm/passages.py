@@ -279,13 +279,15 @@ def aligned(found: DataFrame, blocks: DataFrame, least_words: int, least_equal:
 
 
 def repeated(found: DataFrame) -> DataFrame:
-    """The seeds that occur more than once, and the first document that has each."""
-    return found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("source_id")).where("times > 1").drop("times")
+    """The rows of ``found`` whose seeds occur more than once; checkpointed."""
+    times = found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"))
+    return found.join(times.where("times > 1").select("seed"), "seed").checkpoint()
 
 
 def first_places(shared: DataFrame) -> DataFrame:
     """Each place of a repeated seed with the seed's place in the first document that has it."""
-    sources = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "place"))).alias("first")
+    sources = shared.groupBy("seed").agg(first).where("first is not null").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
     return shared.join(sources, "seed").select("doc_id", "place", "source_id", "source_place")
 
 
@@ -300,14 +302,12 @@ def shared_passages(docs: DataFrame, least_words: int = 50, least_equal: float =
     never a source; NULL and short texts have no passages.
     """
     source = texts(docs, id_column, text_column).withColumn("version", F.xxhash64("text").bitwiseAND(0x7FFFFFFF)).where("text is not null")
-    found = text_seeds(source)
-    shared = found.join(repeated(found), "seed").checkpoint()
-    located = first_places(shared)
+    located = first_places(repeated(text_seeds(source)))
     blocks = word_blocks(source, located, least_words).checkpoint()
     runs = blocks.select("doc_id", "version", F.explode(F.arrays_zip("runs", "run_starts")).alias("run"))
     runs = runs.select(F.col("run.runs").alias("seed"), "doc_id", (F.shiftleft("version", 32) + F.col("run.run_starts")).alias("place"))
     other = ~F.col("doc_id").eqNullSafe(F.col("source_id")) | (F.shiftright("place", 32) != F.shiftright("source_place", 32))
-    matches = located.union(first_places(runs.join(repeated(runs), "seed").checkpoint())).where(other)
+    matches = located.union(first_places(repeated(runs))).where(other)
     version, word = (lambda place: F.shiftright(place, 32)), (lambda place: F.col(place).bitwiseAND(0xFFFFFFFF).cast("int"))
     keys = ["doc_id", version("place").alias("version"), "source_id", version("source_place").alias("source_version")]
     pairs = matches.groupBy(*keys).agg(F.collect_set(F.struct(word("place").alias("at"), word("source_place").alias("source_at"))).alias("matches"))
