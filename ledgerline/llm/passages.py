@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.words import U64, mix, powers, ragged, shingles, slices, utf8, words
@@ -201,14 +201,14 @@ def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> Data
     """The words around shared seeds, in blocks of ``BLOCK``.
 
     ``words`` has their hashes; ``runs`` the hashes, and ``run_starts`` the
-    first words, of the runs of :func:`whole_runs` that begin in the block.
+    places within the block, of the runs of :func:`whole_runs` that begin there.
     Rows equal in id and text give equal blocks.
     """
     place = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
     line = F.xxhash64("source_id", F.col("source_place") - F.col("place"))
     lists = located.groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 32).alias("_version")).agg(F.collect_set(F.struct(place.alias("place"), line.alias("line"))).alias("places"))
     found = source.join(lists, source["doc_id"].eqNullSafe(lists["_id"]) & (source["version"] == lists["_version"])).select("doc_id", "version", "places", "text")
-    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType(), runs=ArrayType(LongType()), run_starts=ArrayType(IntegerType()))
+    schema = fields(found, "doc_id", "version", block=IntegerType(), words=BinaryType(), runs=ArrayType(LongType()), run_starts=ArrayType(ShortType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -235,9 +235,9 @@ def word_blocks(source: DataFrame, located: DataFrame, least_words: int) -> Data
                     cut.append(hashes[first + k * BLOCK : min(last, first + (k + 1) * BLOCK)].tobytes())
                     a, b = np.searchsorted(starts, (k * BLOCK, (k + 1) * BLOCK))
                     runs.append(run[a:b])
-                    run_starts.append(starts[a:b])
+                    run_starts.append(starts[a:b] - k * BLOCK)
             owner = pa.array(text, pa.int64())
-            lists = [pa.array(runs, pa.list_(pa.int64())), pa.array(run_starts, pa.list_(pa.int32()))]
+            lists = [pa.array(runs, pa.list_(pa.int64())), pa.array(run_starts, pa.list_(pa.int16()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("doc_id", "version")), pa.array(block, pa.int32()), pa.array(cut, pa.binary()), *lists], names=schema.names)
 
     return found.mapInArrow(rows, schema)
@@ -304,8 +304,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50, least_equal: float =
     source = texts(docs, id_column, text_column).withColumn("version", F.xxhash64("text").bitwiseAND(0x7FFFFFFF)).where("text is not null")
     located = first_places(repeated(text_seeds(source)))
     blocks = word_blocks(source, located, least_words).checkpoint()
-    runs = blocks.select("doc_id", "version", F.explode(F.arrays_zip("runs", "run_starts")).alias("run"))
-    runs = runs.select(F.col("run.runs").alias("seed"), "doc_id", (F.shiftleft("version", 32) + F.col("run.run_starts")).alias("place"))
+    runs = blocks.select("doc_id", (F.shiftleft("version", 32) + F.col("block") * BLOCK).alias("place"), F.explode(F.arrays_zip("runs", "run_starts")).alias("run"))
+    runs = runs.select(F.col("run.runs").alias("seed"), "doc_id", (F.col("place") + F.col("run.run_starts")).alias("place"))
     other = ~F.col("doc_id").eqNullSafe(F.col("source_id")) | (F.shiftright("place", 32) != F.shiftright("source_place", 32))
     matches = located.union(first_places(repeated(runs))).where(other)
     version, word = (lambda place: F.shiftright(place, 32)), (lambda place: F.col(place).bitwiseAND(0xFFFFFFFF).cast("int"))
