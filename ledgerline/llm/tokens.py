@@ -21,7 +21,7 @@ from ledgerline.llm.words import U64, ragged, span_hashes, utf8, words
 WORD_VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 600_000
 #: Places of the word table, as a power of two; at most a third are taken.
-PLACES = 23
+PLACES = 21
 HELD_WORDS = (1 << PLACES) // 3
 #: Words tokenised at a time; longer lists take the tokeniser more time for each.
 LEARNED = 1000
