@@ -27,6 +27,8 @@ UNKNOWN = "und"
 BITS = 21
 DISCOUNT = 0.75
 PARTS = 64
+#: Bytes of text judged at a time; each takes a worker about a hundred bytes.
+PART = 1 << 20
 
 
 @cache
@@ -158,7 +160,7 @@ def learn(labelled: DataFrame, per_language: int = 1500) -> Model:
     sample = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text", "calibrates").checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             grams, bounds = trigrams(batch.column("text"))
             names, language = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             owner = np.repeat(language, np.diff(bounds))
@@ -176,7 +178,7 @@ def learn(labelled: DataFrame, per_language: int = 1500) -> Model:
     model = kneser_ney(languages, language, table.column("gram").to_numpy(), table.column("times").to_numpy())
 
     def residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             entropy, length = model.entropies(batch.column("text"))
             own = np.searchsorted(np.array(languages), np.array(batch.column("lang").to_pylist(), object).astype(str))
             used = np.flatnonzero((length > 0) & (own < len(languages)))
@@ -202,7 +204,7 @@ def predict(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colum
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             language, score, accepted = known.judge(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[language], pa.string()), pa.array(score), pa.array(accepted)], names=["doc_id", "lang_pred", "score", "accepted"])
 
@@ -215,6 +217,6 @@ def accepted_documents(docs: DataFrame, model: Model, text_column: str = "text")
 
     @F.arrow_udf(BooleanType())
     def accepted(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(shared.value.judge(part.column("text"))[2]) for part in slices(iter([pa.record_batch([column], names=["text"])]))])
+        return pa.concat_arrays([pa.array(shared.value.judge(part.column("text"))[2]) for part in slices(iter([pa.record_batch([column], names=["text"])]), size=PART)])
 
     return docs.where(accepted(F.col(text_column).cast("string")))
