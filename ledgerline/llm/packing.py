@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.packing_plan import Plan
-from ledgerline.llm.tokens import vocabulary, word_tokens
+from ledgerline.llm.tokens import PART, vocabulary, word_tokens
 from ledgerline.llm.words import ragged, slices
 from ledgerline.operators.keys import dense_key
 
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(broadcast.value)
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             ids, bounds = with_end(*tokens.encode(batch.column("text")), end_id)
             text, piece, length = cut(bounds, capacity)
             start = piece * capacity

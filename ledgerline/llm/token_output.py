@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
 from ledgerline.llm.documents import fields, texts
 from ledgerline.llm.packing import cut, with_end
-from ledgerline.llm.tokens import vocabulary, word_tokens
+from ledgerline.llm.tokens import PART, vocabulary, word_tokens
 from ledgerline.llm.words import slices
 
 
@@ -89,7 +89,7 @@ def packed_matrices(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
         tokens = word_tokens(broadcast.value)
         number = TaskContext.get().partitionId() << 33
         pool: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             pool.append((*with_end(*tokens.encode(batch.column("text")), end_id), batch.column("doc_id")))
             if sum(len(x[0]) for x in pool) >= pool_tokens:
                 yield from packed(pool, number)

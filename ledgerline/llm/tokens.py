@@ -25,6 +25,8 @@ PLACES = 21
 HELD_WORDS = (1 << PLACES) // 3
 #: Words tokenised at a time; longer lists take the tokeniser more time for each.
 LEARNED = 1000
+#: Bytes of text tokenised at a time, which bounds a worker's memory.
+PART = 1 << 20
 _open: dict[str, "WordTokens"] = {}
 
 
