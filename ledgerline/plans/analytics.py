@@ -7,6 +7,8 @@ whatever the fact's size. Empty periods never get a row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -231,12 +233,14 @@ def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Per product key: exact sales, and sketched distinct customers and orders.
 
     The sketches merge map-side, so a best-selling product costs no more
-    than any other and no distinct values are shuffled.
+    than any other. They begin small and grow with the distinct values they
+    see, so memory doesn't fill up when there are very many products.
     """
+    bits = math.ceil(2 * math.log2(1.04 / rsd))
     return fact.groupBy("product_key").agg(
         F.sum("sales_amount").alias("total_sales"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
-        F.approx_count_distinct("order_number", rsd).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", bits)).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_number", bits)).alias("approx_orders"),
     )
 
 

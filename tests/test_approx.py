@@ -43,3 +43,10 @@ def test_customers_by_month_estimates(spark, data_dir):
     assert joined.where(~F.col("total_sales").eqNullSafe(F.col("exact"))).count() == 0
     share, outliers = within_bounds(joined, "approx_customers", "total_customers")
     assert share >= 0.95 and outliers == 0
+
+
+def test_sketches_of_many_small_products_are_exact(spark):
+    lines = spark.range(200 * 300).selectExpr("id % 200 product_key", "id customer_key", "concat('SO', id) order_number", "1 sales_amount")
+    lines = lines.unionByName(spark.sql("SELECT 200L product_key, CAST(NULL AS BIGINT) customer_key, 'SO1' order_number, 1 sales_amount"))
+    found = {r.product_key: (r.approx_customers, r.approx_orders) for r in analytics.approx_product_reach(lines).collect()}
+    assert found == {key: (300, 300) for key in range(200)} | {200: (0, 1)}
