@@ -4,10 +4,11 @@ Text ids from different systems match ignoring letter case and trailing
 spaces (leading spaces count), the way the source systems compared them.
 Joins are left joins, so nothing is lost: a sale without a matching product
 or customer keeps a NULL key, and a sale matching two dimension rows appears
-once per match. No join is hinted: Catalyst broadcasts sides whose size
-estimate is under the broadcast threshold (the category lookup), and AQE
-re-plans the rest at run time from measured sizes and splits skewed
-partitions such as a trade-counter customer's lines.
+once per match. Catalyst broadcasts sides whose size estimate is under the
+broadcast threshold (the category lookup), and AQE re-plans the rest at run
+time from measured sizes and splits skewed partitions such as a trade-counter
+customer's lines. Only the fact's customer join is hinted: it hashes the
+customers instead of sorting all lines.
 """
 
 from __future__ import annotations
@@ -144,7 +145,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Every line maps to the current version of its product, whatever its date.
     """
     pk = products.select(text_key("product_number").alias("_pk"), "product_key")
-    ck = customers.select(F.col("customer_id").alias("_ck"), "customer_key")
+    # Only the customers of a partition are held in memory; the lines, many times more, pass by unsorted.
+    ck = customers.select(F.col("customer_id").alias("_ck"), "customer_key").hint("shuffle_hash")
     joined = (
         sales.withColumn("_pk", text_key("sls_prd_key"))
         .join(pk, "_pk", "left")

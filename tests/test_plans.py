@@ -50,3 +50,8 @@ def test_latest_customer_row_is_limited_before_the_shuffle(spark, data_dir):
     text = plan_text(silver.silver_customers(bronze["crm_cust_info"]))
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "PushedFilters: [IsNotNull(cst_id)]" in text
+
+
+def test_order_lines_are_not_sorted_for_their_customer(spark, data_dir):
+    text = plan_text(jobs.star_schema(spark, f"{data_dir}/sf0.001").fact)
+    assert "ShuffledHashJoin" in text
