@@ -3,12 +3,13 @@
 The model predicts each word's class from the three words before it: their
 vectors, each weighed by its position, add up to a prediction, and the
 classes' probabilities follow from its products with all class vectors. The
-most frequent words are classes of their own; all others share a class with
-the words of the same ending. Within it each frequent word has a vector of its
-own and is predicted from the same context; the rest have one vector together
-and, below it, their smoothed share of the corpus. Frequent words also have
-vectors of their own as context. So every word, known or not, has a
-probability, and those of all words add up to one.
+most frequent words are classes of their own. The other frequent ones share
+classes with words about as frequent, of the same ending where possible, and are
+predicted within them from the same context. Classes grow with the square
+root of their words' rank, so that a token is compared with a few hundred
+vectors, however many words there are. All other words are one class, told apart by
+their endings and, below them, their smoothed share of the corpus. So every word,
+known or not, has a probability, and those of all words add up to one.
 
 Word counts come from the whole training corpus through Spark. The vectors
 are trained by noise-contrastive estimation in every task on the texts it
@@ -29,43 +30,52 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Short
 from ledgerline.llm.documents import fields
 from ledgerline.llm.words import FOLDED_VALUES, U64, mix, slices, utf8, words
 
-OWN = 160
+OWN = 64
+GROUPS = 224
 ENDINGS = 94
-END = OWN + ENDINGS
-START = END + 1
+# The class of the rare words follows the groups, then that of the end of a text.
+RARE = OWN + GROUPS
+END = RARE + 1
 CLASSES = END + 1
 CONTEXT = 3
 SIZE = 24
 NOISE = 32
-# Words drawn from the same class for each token in training.
-RIVALS = 5
-# The word vectors are summed up in so many parts.
+# In training so many tokens of a class are compared with each other.
+RIVALS = 8
+# The vectors are summed up in so many parts.
 PARTS = 64
 FREQUENT = 1 << 17
+# Leading bits of a hash by which frequent words are found.
+BITS = 18
 
 
 class Known(NamedTuple):
-    """The most frequent words, sorted by hash, with their counts and classes; and what a class's other words weigh."""
+    """The most frequent words, sorted by hash, with their counts and classes; and each class's smoothed and real count.
+
+    A class without words has a smoothed count of 0. ``ending_totals`` are the
+    smoothed counts of the rare words by ending.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
     class_totals: np.ndarray
     class_counts: np.ndarray
+    ending_totals: np.ndarray = np.ones(ENDINGS)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and ending class of each word and of the end (hash 0) after each text, and the bounds by text."""
+    """Hash and ending of each word and of the end (hash 0, ending ``ENDINGS``) after each text, and the bounds by text."""
     data, bounds = utf8(column)
     found = words(data, bounds)
     last = FOLDED_VALUES[data[found.ends - 1]]
     second = np.where(found.ends - found.starts > 1, FOLDED_VALUES[data[found.ends - 2]], U64(0))
-    ending = OWN + (mix(last + (second << U64(1))) % U64(ENDINGS)).astype(np.int64)
+    ending = (mix(last + (second << U64(1))) % U64(ENDINGS)).astype(np.int64)
     ends = found.bounds + np.arange(len(found.bounds))
     at = np.arange(len(found.hashes)) + np.repeat(np.arange(len(bounds) - 1), np.diff(found.bounds))
-    hashes, classes = np.zeros(ends[-1], U64), np.full(ends[-1], END)
-    hashes[at], classes[at] = found.hashes, ending
-    return hashes.view(np.int64), classes, ends
+    hashes, endings = np.zeros(ends[-1], U64), np.full(ends[-1], ENDINGS)
+    hashes[at], endings[at] = found.hashes, ending
+    return hashes.view(np.int64), endings, ends
 
 
 def word_counts(source: DataFrame) -> DataFrame:
@@ -73,9 +83,9 @@ def word_counts(source: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=8 << 20):
-            hashes, classes, _ = tokens(batch.column("text"))
+            hashes, endings, _ = tokens(batch.column("text"))
             found, first, times = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(classes[first].astype(np.int16)), pa.array(times)], names=["word", "ending", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(endings[first].astype(np.int16)), pa.array(times)], names=["word", "ending", "times"])
 
     counted = source.select("text").mapInArrow(rows, fields(source, word=LongType(), ending=ShortType(), times=LongType()))
     return counted.groupBy("word", "ending").agg(F.sum("times").alias("times"))
@@ -93,222 +103,257 @@ def known_words(counts: DataFrame) -> Known:
             break
         least = row["least"]
     frequent = counts.where(F.col("word") != 0).where(F.col("times") >= least if least else F.lit(False)).toArrow()
-    hashes, times, classes = (frequent.column(c).to_numpy() for c in ("word", "times", "ending"))
+    hashes, times, endings = (frequent.column(c).to_numpy() for c in ("word", "times", "ending"))
     rank = np.lexsort((hashes, -times))
-    classes = classes.astype(np.int64)
-    classes[rank[:OWN]] = np.arange(len(rank[:OWN]))
-    # Each class has one more share, for all words that training never saw.
-    totals, seen = np.ones(CLASSES), np.zeros(CLASSES)
+    classes = np.empty(len(rank), np.int64)
+    classes[rank] = word_classes(endings[rank])
+    # Each ending has one more share, for all words that training never saw.
+    seen, kinds = np.zeros(ENDINGS + 1), np.ones(ENDINGS + 1)
     for row in counts.groupBy("ending").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("words")).collect():
         seen[row["ending"]] = row["times"]
-        totals[row["ending"]] += row["times"] + row["words"]
-    for i in rank[:OWN]:
-        ending = int(frequent.column("ending")[int(i)].as_py())
-        totals[ending] -= times[i] + 1
-        seen[ending] -= times[i]
-        seen[classes[i]] = times[i]
+        kinds[row["ending"]] += row["words"]
+    seen -= np.bincount(endings, times, ENDINGS + 1)
+    kinds -= np.bincount(endings, minlength=ENDINGS + 1)
+    class_counts, totals = np.bincount(classes, times, CLASSES), np.bincount(classes, times + 1, CLASSES)
+    class_counts[RARE:] = seen[:-1].sum() + ENDINGS, seen[-1]
+    totals[RARE:] = (seen + kinds)[:-1].sum(), seen[-1] + 1
     order = np.argsort(hashes)
-    return Known(hashes[order], times[order], classes[order], totals, seen)
-
+    return Known(hashes[order], times[order], classes[order], totals, class_counts, (seen + kinds)[:-1])
 
-def classify(known: Known, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and its count, or 0 where it isn't among the frequent words."""
-    if not len(known.hashes):
-        return endings, np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
-    found = known.hashes[at] == hashes
-    return np.where(found, known.classes[at], endings), np.where(found, known.counts[at], 0)
 
-
-class Vectors(NamedTuple):
-    """Word vectors as context, their weight by position, class vectors and biases."""
-
-    context: np.ndarray
-    position: np.ndarray
-    classes: np.ndarray
-    bias: np.ndarray
-
-    @classmethod
-    def start(cls, known: Known) -> Vectors:
-        """Small vectors, and the logarithms of the class shares as biases."""
-        random = np.random.default_rng(1)
-        share = (known.class_counts + 1) / (known.class_counts + 1).sum()
-        draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-        return cls(draw(START + 1, SIZE), np.ones((CONTEXT, SIZE), np.float32), draw(CLASSES, SIZE), np.log(share).astype(np.float32))
-
-    @classmethod
-    def read(cls, data: np.ndarray) -> Vectors:
-        shapes = [(START + 1, SIZE), (CONTEXT, SIZE), (CLASSES, SIZE), (CLASSES,)]
-        parts = np.split(data.astype(np.float32), np.cumsum([int(np.prod(x)) for x in shapes])[:-1])
-        return cls(*(p.reshape(x) for p, x in zip(parts, shapes)))
+def word_classes(endings: np.ndarray) -> np.ndarray:
+    """The classes of the frequent words, whose endings are given from the most frequent one on."""
+    count = len(endings)
+    classes = np.arange(count)
+    if count > OWN:
+        reach = (np.sqrt(classes[OWN:]) - np.sqrt(OWN)) / (np.sqrt(count) - np.sqrt(OWN))
+        groups = OWN + (reach * GROUPS).astype(np.int64)
+        # Eight neighbouring groups exchange their words so that equal endings meet.
+        classes[OWN + np.lexsort((endings[OWN:], groups // 8))] = groups
+    return classes
 
 
 class Members(NamedTuple):
-    """The members of all classes, class by class: the frequent words and, for the rest of each class, one more.
+    """The members of all classes, class by class: the frequent words, the rare words' endings, the end of a text; and its start.
 
-    ``rows`` has the member of each frequent word, ``rest`` that of each
-    class's other words; class i begins at ``first[i]``. ``weights`` are smoothed counts.
+    Those of class i begin at ``first[i]``. ``classes``, ``counts`` (0 for
+    endings) and ``shares`` (of the class) are theirs. ``places`` has the
+    member of each frequent word, and ``starts`` where the words with the same leading bits of
+    their hash begin.
     """
 
-    rows: np.ndarray
-    rest: np.ndarray
     first: np.ndarray
-    weights: np.ndarray
+    classes: np.ndarray
+    counts: np.ndarray
+    shares: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, known: Known) -> Members:
-        classes = np.concatenate((known.classes, np.arange(CLASSES))).astype(np.int64)
-        order = np.argsort(classes, kind="stable")
-        rows = np.empty(len(order), np.int64)
-        rows[order] = np.arange(len(order))
-        taken = np.bincount(known.classes.astype(np.int64), known.counts + 1.0, CLASSES)
-        weights = np.concatenate((known.counts + 1.0, np.maximum(known.class_totals - taken, 1.0)))
-        return cls(rows[: len(known.classes)], rows[len(known.classes) :], np.searchsorted(classes[order], np.arange(CLASSES + 1)), weights[order])
-
-    def find(self, known: Known, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        order, count = np.argsort(known.classes, kind="stable"), len(known.hashes)
+        classes = np.concatenate((known.classes[order], np.full(ENDINGS, RARE), [END, END])).astype(np.int64)
+        counts = np.concatenate((known.counts[order], np.zeros(ENDINGS + 2, np.int64)))
+        weights = np.concatenate((known.counts[order] + 1.0, known.ending_totals, [1, 1]))
+        shares = weights / np.bincount(classes, weights, CLASSES)[classes]
+        shares[-2:] = 1
+        places = np.empty(count, np.int64)
+        places[order] = np.arange(count)
+        by_bits = np.argsort(known.hashes.astype(np.int64).view(U64))
+        hashes = known.hashes[by_bits].astype(np.int64)
+        starts = np.searchsorted(hashes.view(U64) >> U64(64 - BITS), np.arange((1 << BITS) + 1, dtype=U64)).astype(np.int32)
+        return cls(np.searchsorted(classes[:-1], np.arange(CLASSES + 1)), classes, counts, shares, np.append(hashes, 0), np.append(places[by_bits], 0), starts)
+
+    def find(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         """The member that each token is."""
-        if not len(known.hashes):
-            return self.rest[classes]
-        at = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
-        return np.where(known.hashes[at] == hashes, self.rows[at], self.rest[classes])
-
-    def shares(self) -> np.ndarray:
-        """Each member's share of its class."""
-        return self.weights / np.repeat(np.add.reduceat(self.weights, self.first[:-1]), np.diff(self.first))
+        out = endings + (len(self.places) - 1)
+        bits = (hashes.view(U64) >> U64(64 - BITS)).astype(np.int64)
+        at, left = self.starts.take(bits), None
+        last = self.starts.take(bits + 1)
+        while len(at):
+            same = (self.hashes.take(at) == hashes) & (at < last)
+            found = np.flatnonzero(same)
+            out[found if left is None else left[found]] = self.places.take(at[found])
+            more = np.flatnonzero(~same & (at + 1 < last))
+            left = more if left is None else left[more]
+            at, last, hashes = at[more] + 1, last[more], hashes[more]
+        return out
+
+    def line_up(self, found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The members of all texts in a row, each text after ``CONTEXT`` starts; and the place of each token.
+
+        More starts at the end make the tokens a multiple of ``RIVALS``.
+        """
+        at = np.arange(len(found)) + CONTEXT * np.repeat(np.arange(1, len(ends)), np.diff(ends))
+        size = len(found) + CONTEXT * (len(ends) - 1)
+        row = np.full(size + (CONTEXT - size) % RIVALS, len(self.classes) - 1)
+        row[at] = found
+        return row, at
 
 
-class WordVectors(NamedTuple):
-    """Of each member, and of the start of a text: its vector as context, its vector and bias within its class."""
+class Vectors(NamedTuple):
+    """Members' vectors as context, their weight by position, class vectors and biases, and members' vectors and biases within their class."""
 
     context: np.ndarray
-    output: np.ndarray
+    position: np.ndarray
+    classes: np.ndarray
     bias: np.ndarray
+    members: np.ndarray
+    member_bias: np.ndarray
 
     @classmethod
-    def start(cls, members: Members) -> WordVectors:
-        """No vectors yet, so that each member has its share of the class."""
-        count = len(members.weights) + 1
-        bias = np.append(np.log(members.shares()), 0).astype(np.float32)
-        return cls(np.zeros((count, SIZE), np.float32), np.zeros((count, SIZE), np.float32), bias)
-
-
-def several(classes: np.ndarray) -> np.ndarray:
-    """Which of the classes have several words."""
-    return (classes >= OWN) & (classes != END)
+    def start(cls, known: Known) -> Vectors:
+        """Small class vectors only, so that each class has its share of the corpus, and each member that of its class."""
+        share = np.where(known.class_totals > 0, known.class_counts + 1, 0)
+        bias = np.log(np.maximum(share / share.sum(), 1e-30))
+        drawn = np.random.default_rng(1).normal(0, 0.3, (CLASSES, SIZE))
+        shares = Members.of(known).shares
+        none = np.zeros((len(shares), SIZE))
+        return cls(*(x.astype(np.float32) for x in (none, np.ones((CONTEXT, SIZE)), drawn, bias, none, np.log(shares))))
+
+
+def predictions(model: Vectors, vectors: np.ndarray) -> np.ndarray:
+    """What each ``CONTEXT`` neighbouring vectors predict, as a vector; the last ones predict nothing that is asked for."""
+    out = vectors[:-CONTEXT] * model.position[CONTEXT - 1]
+    for i in range(CONTEXT - 1):
+        out += vectors[CONTEXT - 1 - i : -1 - i] * model.position[i]
+    return out
 
 
-def contexts(classes: np.ndarray, ends: np.ndarray, start: int = START) -> np.ndarray:
-    """The classes of the ``CONTEXT`` tokens before each one, nearest first, and ``start`` before a text."""
-    place = np.arange(len(classes)) - np.repeat(ends[:-1], np.diff(ends))
-    out = np.full((CONTEXT, len(classes)), start)
-    for i in range(CONTEXT):
-        out[i, i + 1 :] = np.where(place[i + 1 :] > i, classes[: -i - 1], start)
+def adjust(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, step: np.ndarray, rate: float) -> None:
+    """Add the steps to these rows, scaled by the rows' past ones; rows with few steps move little."""
+    total = past.take(rows, 0)
+    total += step * step
+    past[rows] = total
+    total += 1
+    step *= rate
+    step /= np.sqrt(total, out=total)
+    weights[rows] = weights.take(rows, 0) + step
+
+
+def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows; a run begins at each row in ``first``."""
+    rest = np.ones(len(values), bool)
+    rest[first] = False
+    runs, rest = np.cumsum(~rest) - 1, np.flatnonzero(rest)
+    out, width = values.take(first, 0), values.shape[1]
+    # Most runs are one row, so adding the others to them is quicker than reducing all.
+    np.add.at(out.ravel(), (runs.take(rest)[:, None] * width + np.arange(width)).ravel(), values.take(rest, 0).ravel())
     return out
 
 
-def summed(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
-    """A table whose row i has the sum of the values with index i."""
-    order = np.argsort(index.astype(np.int16), kind="stable")
-    index = index[order]
-    first = np.flatnonzero(np.diff(index, prepend=-1))
-    out = np.zeros((rows, *values.shape[1:]), np.float32)
-    out[index[first]] = np.add.reduceat(values[order], first)
-    return out
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function; changes ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def adjust(weights: np.ndarray, past: np.ndarray, index: np.ndarray, steps: np.ndarray, rate: float) -> None:
-    """Add the steps to the rows at ``index``, scaled by the rows' past ones; rows with few steps move little."""
-    order = np.argsort(index, kind="stable")
-    index = index[order]
-    first = np.flatnonzero(np.diff(index, prepend=-1))
-    rows, step = index[first], np.add.reduceat(steps[order], first)
-    past[rows] += step * step
-    weights[rows] += rate * step / np.sqrt(past[rows] + 1)
-
-
-def train(
-    model: Vectors,
-    squares: Vectors,
-    own: WordVectors,
-    own_squares: WordVectors,
-    members: Members,
-    classes: np.ndarray,
-    before: np.ndarray,
-    rows: np.ndarray,
-    rows_before: np.ndarray,
-    noise: np.ndarray,
-    random: np.random.Generator,
-    rate: float,
-    batch: int = 1024,
-) -> None:
-    """One pass of noise-contrastive estimation; changes the models in place.
+def train(model: Vectors, squares: Vectors, members: Members, row: np.ndarray, noise: np.ndarray, random: np.random.Generator, rate: float, batch: int = 4096) -> None:
+    """One pass of noise-contrastive estimation over texts in a row; changes the model in place.
 
     For each token the model learns to tell the true class from ``NOISE``
     classes that are drawn by their share of the corpus, and the true word
-    from ``RIVALS`` of its class. Steps are scaled by each number's past
-    gradients, whose ``squares`` are summed up.
+    from those of other tokens with the same class. Steps are scaled by
+    each number's past gradients, whose ``squares`` are summed up.
     """
-    reach = np.concatenate(([0], np.cumsum(members.weights)))
-    usual = np.log(RIVALS * members.shares()).astype(np.float32)
-    expected = np.log(NOISE * noise).astype(np.float32)
-    draws = random.choice(len(noise), (len(classes) // batch + 1, NOISE), p=noise)
-    for drawn, at in zip(draws, range(0, len(classes), batch)):
-        true, context = classes[at : at + batch], before[:, at : at + batch]
-        words_before = rows_before[:, at : at + batch]
-        vectors = model.context[context] + own.context[words_before]
-        predicted = (vectors * model.position[:, None]).sum(0)
-        right_vectors, other = model.classes[true], model.classes[drawn]
-        right = (predicted * right_vectors).sum(1) + model.bias[true] - expected[true]
-        wrong = predicted @ other.T + model.bias[drawn] - expected[drawn]
-        up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-        down = -1 / (1 + np.exp(np.clip(-wrong, -30, 30)))
-        change = up[:, None] * right_vectors + down @ other
-        inner = np.flatnonzero(several(true))
-        first, last = members.first[true[inner]], members.first[true[inner] + 1]
-        low, high = reach[first, None], reach[last, None]
-        rivals = np.searchsorted(reach, low + random.random((len(inner), RIVALS)) * (high - low), "right") - 1
-        compared = np.concatenate((rows[at + inner, None], np.clip(rivals, first[:, None], last[:, None] - 1)), 1)
-        outputs, given = own.output[compared], predicted[inner]
-        fit = np.clip((outputs @ given[:, :, None])[:, :, 0] + own.bias[compared] - usual[compared], -30, 30)
-        pull = -1 / (1 + np.exp(-fit))
-        pull[:, 0] += 1
-        change[inner] += (pull[:, None] @ outputs)[:, 0]
-        picked, pulls = np.concatenate((true, drawn)), np.concatenate((up, down.sum(0)))
-        back = (change * model.position[:, None]).reshape(-1, SIZE)
-        adjust(own.context, own_squares.context, words_before.ravel(), back, rate)
-        if len(inner):
-            adjust(own.output, own_squares.output, compared.ravel(), (pull[:, :, None] * given[:, None]).reshape(-1, SIZE), rate)
-            adjust(own.bias, own_squares.bias, compared.ravel(), pull.ravel(), rate)
-        steps = Vectors(
-            summed(context.ravel(), back, START + 1),
-            (vectors * change).sum(1),
-            summed(picked, np.concatenate((up[:, None] * predicted, down.T @ predicted)), CLASSES),
-            summed(picked, pulls, CLASSES),
-        )
-        for weights, past, step in zip(model, squares, steps):
-            past += step * step
-            weights += rate * step / np.sqrt(past + 1e-6)
-
-
-def learn(source: DataFrame, known: Known, rate: float = 0.1) -> tuple[Vectors, WordVectors]:
+    expected = np.log(np.maximum(NOISE * noise, 1e-30)).astype(np.float32)
+    usual = np.log(members.shares).astype(np.float32)
+    fewer = np.log(np.maximum(np.arange(RIVALS), 1)).astype(np.float32)
+    itself = np.arange(RIVALS)
+    classes = members.classes.copy()
+    classes[-1] = CLASSES
+    draws = random.choice(len(noise), (len(row) // batch + 1, NOISE), p=noise)
+    for drawn, at in zip(draws, range(CONTEXT, len(row), batch)):
+        near = row[at - CONTEXT : at + batch]
+        count = len(near) - CONTEXT
+        vectors = model.context.take(near, 0)
+        # Tokens of a class become neighbours; starts of texts come last and aren't predicted.
+        keys = np.sort((classes.take(near[CONTEXT:]) << 16) | np.arange(count))
+        order, true = keys & 0xFFFF, keys >> 16
+        real = np.searchsorted(true, CLASSES)
+        true[real:] = END
+        given = predictions(model, vectors).take(order, 0)
+        right_vectors, other = model.classes.take(true, 0), model.classes[drawn]
+        offset = expected - model.bias
+        up = sigmoid(offset.take(true) - np.einsum("ij,ij->i", given, right_vectors))
+        down = given @ -other.T
+        down += offset[drawn]
+        # One less the chance that a drawn class isn't taken for the true one.
+        down = sigmoid(down)
+        down -= 1
+        up[real:], down[real:] = 0, 0
+        right_vectors *= up[:, None]
+        change = down @ other
+        change += right_vectors
+        steps, pulls = np.zeros_like(model.classes), np.bincount(true, up, CLASSES).astype(np.float32)
+        first = np.flatnonzero(np.diff(true, prepend=-1))
+        steps[true[first]] = np.add.reduceat(up[:, None] * given, first)
+        np.add.at(steps, drawn, (given.T @ down).T)
+        np.add.at(pulls, drawn, np.ones(count, np.float32) @ down)
+
+        found = near[CONTEXT:].take(order)
+        low, high = np.searchsorted(true, (OWN, END))
+        low, high = low - low % RIVALS, high + -high % RIVALS
+        step, pull = np.zeros((count, SIZE), np.float32), np.zeros(count, np.float32)
+        if low < high:
+            group, inner = true[low:high].reshape(-1, RIVALS), found[low:high]
+            rivals = (group[:, :, None] == group[:, None]) & ((group >= OWN) & (group < END))[:, None]
+            rivals[:, itself, itself] = False
+            others = rivals.sum(2)
+            outputs, context = (x.reshape(-1, RIVALS, SIZE) for x in (model.members.take(inner, 0), given[low:high]))
+            fit = context @ outputs.transpose(0, 2, 1)
+            fit += (model.member_bias.take(inner) - usual.take(inner)).reshape(-1, 1, RIVALS)
+            fit -= fewer[others][:, :, None]
+            fit = sigmoid(fit)
+            own = (1 - fit[:, itself, itself]) * (others > 0)
+            fit *= rivals
+            np.negative(fit, out=fit)
+            fit[:, itself, itself] = own
+            change[low:high] += (fit @ outputs).reshape(-1, SIZE)
+            step[order[low:high]] = (fit.transpose(0, 2, 1) @ context).reshape(-1, SIZE)
+            pull[order[low:high]] = fit.sum(1).ravel()
+
+        ahead = np.zeros((count + CONTEXT, SIZE), np.float32)
+        ahead[order] = change
+        weighing = np.stack([np.einsum("ij,ij->j", vectors[CONTEXT - 1 - i : -1 - i], ahead[:count]) for i in range(CONTEXT)])
+        back = sum(ahead[i + 1 : i + 1 + count] * model.position[i] for i in range(CONTEXT))
+        keys = np.sort((near[CONTEXT:] << 16) | np.arange(count))
+        order, found = keys & 0xFFFF, keys >> 16
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        words = found[first]
+        adjust(model.context, squares.context, words, summed(back.take(order, 0), first), rate)
+        several = slice(*np.searchsorted(words, members.first[[OWN, END]]))
+        if several.start < several.stop:
+            low, high = first[several.start], np.append(first, count)[several.stop]
+            first, order = first[several] - low, order[low:high]
+            adjust(model.members, squares.members, words[several], summed(step.take(order, 0), first), rate)
+            adjust(model.member_bias, squares.member_bias, words[several], np.add.reduceat(pull.take(order), first), rate)
+        for weights, past, change in zip(model[1:4], squares[1:4], (weighing, steps, pulls)):
+            past += change * change
+            weights += rate * change / np.sqrt(past + 1)
+
+
+def learn(source: DataFrame, known: Known, rate: float = 0.1) -> Vectors:
     """Train on all texts, one model per task, and average by the number of tokens."""
     start = source.sparkSession.sparkContext.broadcast(known)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = start.value
-        members = Members.of(known)
-        model, own = Vectors.start(known), WordVectors.start(members)
-        squares, own_squares = Vectors(*map(np.zeros_like, model)), WordVectors(*map(np.zeros_like, own))
-        noise = (known.class_counts + 1) / (known.class_counts + 1).sum()
+        members, model = Members.of(known), Vectors.start(known)
+        squares = Vectors(*map(np.zeros_like, model))
+        noise = np.where(known.class_totals > 0, known.class_counts + 1, 0)
         random, seen = np.random.default_rng(2), 0
         for batch in slices(batches):
             hashes, endings, ends = tokens(batch.column("text"))
-            classes = classify(known, hashes, endings)[0]
-            found = members.find(known, hashes, classes)
-            train(model, squares, own, own_squares, members, classes, contexts(classes, ends), found, contexts(found, ends, len(members.weights)), noise, random, rate)
-            seen += len(classes)
+            row, _ = members.line_up(members.find(hashes, endings), ends)
+            train(model, squares, members, row, noise / noise.sum(), random, rate)
+            seen += len(hashes)
         if seen:
-            weights = np.concatenate([x.ravel() for x in (*model, *own)])
+            weights = np.concatenate([x.ravel() for x in model])
             for i, part in enumerate(np.array_split(weights, PARTS)):
                 yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([seen]), pa.array([part.tobytes()])], names=["part", "seen", "weights"])
 
@@ -325,52 +370,57 @@ def learn(source: DataFrame, known: Known, rate: float = 0.1) -> tuple[Vectors,
     trained = source.select("text").mapInArrow(rows, schema)
     # One averaged model comes to the driver, about 26 MB with the most words.
     parts = trained.repartition(16, "part").mapInArrow(add, schema).collect()
-    model, own = Vectors.start(known), WordVectors.start(Members.of(known))
+    model = Vectors.start(known)
     if not parts:
-        return model, own
+        return model
     weights = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(parts, key=lambda r: r["part"])])
-    size = sum(x.size for x in model)
-    cuts = np.split(weights[size:], np.cumsum([x.size for x in own])[:-1])
-    return Vectors.read(weights[:size]), WordVectors(*(x.reshape(y.shape) for x, y in zip(cuts, own)))
-
-
-def predictions(model: Vectors, own: WordVectors, before: np.ndarray, rows_before: np.ndarray, batch: int = 4096) -> np.ndarray:
-    """What the context of each token predicts, as a vector."""
-    out = np.empty((before.shape[1], SIZE), np.float32)
-    for at in range(0, len(out), batch):
-        vectors = model.context[before[:, at : at + batch]] + own.context[rows_before[:, at : at + batch]]
-        out[at : at + batch] = (vectors * model.position[:, None]).sum(0)
-    return out
-
-
-def within_classes(own: WordVectors, members: Members, classes: np.ndarray, rows: np.ndarray, predicted: np.ndarray, batch: int = 512) -> np.ndarray:
-    """The natural logarithm of each member's probability within its class, normalised over all of the class."""
-    out = np.zeros(len(classes), np.float32)
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for i in np.flatnonzero(several(np.arange(CLASSES)) & (np.diff(bounds) > 0)):
-        first, last = members.first[i : i + 2]
-        vectors, bias = own.output[first:last].T.copy(), own.bias[first:last]
-        for at in range(bounds[i], bounds[i + 1], batch):
-            used = order[at : min(at + batch, bounds[i + 1])]
-            scores = predicted[used] @ vectors + bias
-            true, top = scores[np.arange(len(used)), rows[used] - first], scores.max()
-            scores -= top
-            out[used] = true - top - np.log(np.exp(scores, out=scores).sum(1))
-    return out
-
-
-def log_probabilities(model: Vectors, classes: np.ndarray, before: np.ndarray, given: np.ndarray | None = None, batch: int = 1024) -> np.ndarray:
+    cuts = np.split(weights, np.cumsum([x.size for x in model])[:-1])
+    return Vectors(*(x.reshape(y.shape) for x, y in zip(cuts, model)))
+
+
+def log_shares(given: np.ndarray, vectors: np.ndarray, bias: np.ndarray, picked: np.ndarray, batch: int = 512) -> np.ndarray:
+    """The natural logarithm of each picked row's probability among all rows of ``vectors``; ``given`` ends with a column of ones."""
+    out, ones = np.empty(len(given), np.float32), np.ones(len(vectors), np.float32)
+    # Powers of two are quicker than those of e.
+    table = np.vstack((vectors.T, bias)) * np.float32(np.log2(np.e))
+    for at in range(0, len(given), batch):
+        part = given[at : at + batch]
+        scores = part @ table
+        true = scores.ravel().take(np.arange(len(part)) * len(vectors) + picked[at : at + batch])
+        total = np.exp2(scores, out=scores) @ ones
+        if not 1e-30 < total.min() <= total.max() < 1e30:
+            scores = part @ table
+            top = scores.max(1)
+            total = np.exp2(scores - top[:, None]) @ ones
+            true -= top
+        out[at : at + batch] = true - np.log2(total)
+    return out * np.float32(np.log(2))
+
+
+def log_probabilities(model: Vectors, classes: np.ndarray, before: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
     """The natural logarithm of each token's class probability, normalised over all classes; ``given`` has the predictions, if known."""
-    by_position = [model.context * weight for weight in model.position]
-    out, ones = np.empty(len(classes), np.float32), np.ones(len(model.classes), np.float32)
-    for at in range(0, len(classes), batch):
-        predicted = sum(table[c] for table, c in zip(by_position, before[:, at : at + batch])) if given is None else given[at : at + batch]
-        scores = predicted @ model.classes.T + model.bias
-        true = scores[np.arange(len(scores)), classes[at : at + batch]]
-        top = scores.max()
-        scores -= top
-        out[at : at + batch] = true - top - np.log(np.exp(scores, out=scores) @ ones)
+    if given is None:
+        given = np.insert((model.context[before] * model.position[:, None]).sum(0), SIZE, 1, axis=1)
+    return log_shares(given, model.classes, model.bias, classes)
+
+
+def token_scores(model: Vectors, members: Members, row: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each member's probability after those before it in the row."""
+    found, given = row[CONTEXT:], np.ones((len(row) - CONTEXT, SIZE + 1), np.float32)
+    for at in range(0, len(found), 4096):
+        given[at : at + 4096, :SIZE] = predictions(model, model.context.take(row[at : at + 4096 + CONTEXT], 0))
+    keys = np.sort((found << 32) | np.arange(len(found)))
+    order, found = keys & 0xFFFFFFFF, keys >> 32
+    given = given.take(order, 0)
+    scores = log_probabilities(model, members.classes.take(found), row, given)
+    bounds = np.searchsorted(found, members.first)
+    for i in range(OWN, END):
+        first, last = members.first[i : i + 2]
+        if last - first > 1 and bounds[i] < bounds[i + 1]:
+            used = slice(bounds[i], bounds[i + 1])
+            scores[used] += log_shares(given[used], model.members[first:last], model.member_bias[first:last], found[used] - first)
+    out = np.zeros(len(row), np.float32)
+    out[CONTEXT + order] = scores
     return out
 
 
@@ -389,25 +439,26 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     known = known_words(counts)
     totals = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     ends = counts.where("word = 0").agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast((known, *learn(trained, known)))
+    shared = docs.sparkSession.sparkContext.broadcast((known, learn(trained, known)))
     kinds = dict(n_tokens=LongType(), seen=LongType(), frequency=DoubleType(), model=DoubleType(), others=ArrayType(LongType()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model, own = shared.value
+        known, model = shared.value
         members = Members.of(known)
-        rest = np.log10(members.weights[members.rest])
+        counts = members.counts.copy()
+        counts[members.classes == END] = ends
+        weights = np.log10(counts + 1.0)
+        # Among the rare words of its ending a word weighs its count and one.
+        less = np.zeros(len(counts))
+        less[members.classes == RARE] = np.log10(known.ending_totals)
         for batch in slices(batches):
             hashes, endings, bounds = tokens(batch.column("text"))
-            classes, times = classify(known, hashes, endings)
-            times = np.where(classes == END, ends, times)
-            found = np.log10(times + 1.0)
-            member, before = members.find(known, hashes, classes), contexts(classes, bounds)
-            predicted = predictions(model, own, before, contexts(member, bounds, len(members.weights)))
-            # Among the less frequent words of its class a word weighs its count and one.
-            less = np.where(several(classes) & (times == 0), rest[classes], 0.0)
-            likely = (log_probabilities(model, classes, before, predicted) + within_classes(own, members, classes, member, predicted)) / np.log(10) - less
+            member = members.find(hashes, endings)
+            row, at = members.line_up(member, bounds)
+            times, found = counts[member], weights[member]
+            likely = token_scores(model, members, row)[at] / np.log(10) - less[member]
             sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
-            other = (times == 0) & (classes != END)
+            other = (times == 0) & (endings != ENDINGS)
             cuts = np.concatenate(([0], np.cumsum(other)))[bounds].astype(np.int32)
             columns = [np.diff(bounds), sums(times > 0), sums(found), sums(likely)]
             lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[other]))

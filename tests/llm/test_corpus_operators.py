@@ -278,6 +278,27 @@ def test_class_probabilities_add_up_to_one():
     assert abs(np.exp(language_model.log_probabilities(model, classes, before)).sum() - 1) < 1e-4
 
 
+def test_probabilities_of_all_words_add_up_to_one():
+    """Also within classes, which are small even when there are many words."""
+    rng = np.random.default_rng(4)
+    count = 20_000
+    times = np.sort((1e6 / np.arange(1, count + 1)).astype(np.int64))[::-1]
+    classes = language_model.word_classes(rng.integers(0, language_model.ENDINGS, count))
+    class_counts = np.bincount(classes, times, language_model.CLASSES)
+    class_counts[language_model.RARE :] = 100, 1000
+    known = language_model.Known(np.sort(rng.integers(-(2**63), 2**63, count)), times, classes, class_counts + 1, class_counts)
+    members, model = language_model.Members.of(known), language_model.Vectors.start(known)
+    model = model._replace(context=rng.normal(0, 0.5, model.context.shape).astype(np.float32), members=rng.normal(0, 0.5, model.members.shape).astype(np.float32))
+    every = np.arange(len(members.classes) - 1)
+    # The same three words before every word.
+    rows = np.column_stack((np.tile([5, 700, 9000], (len(every), 1)), every)).ravel()
+    scores = language_model.token_scores(model, members, rows)[3::4]
+    assert abs(np.exp(scores.astype(float)).sum() - 1) < 1e-3
+    compared = np.bincount(classes)[classes]
+    assert (compared * times).sum() / times.sum() < 150
+    assert np.array_equal(members.find(known.hashes, np.zeros(count, np.int64)), np.argsort(np.argsort(classes, kind="stable")))
+
+
 def test_fingerprints_estimate_similarity(spark, corpus, odd):
     rows = fingerprints.edit_response(spark.createDataFrame(corpus, SCHEMA)).collect()
     texts = {i: t for i, t, *_ in corpus}
