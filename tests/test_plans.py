@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ledgerline import jobs
+from ledgerline import jobs, session
 from ledgerline.plans import explore, silver
 
 ANALYTIC_JOBS = [
@@ -55,3 +55,17 @@ def test_latest_customer_row_is_limited_before_the_shuffle(spark, data_dir):
 def test_order_lines_are_not_sorted_for_their_customer(spark, data_dir):
     text = plan_text(jobs.star_schema(spark, f"{data_dir}/sf0.001").fact)
     assert "ShuffledHashJoin" in text
+
+
+def test_partitions_follow_the_number_of_order_lines(spark, data_dir, monkeypatch):
+    source = f"{data_dir}/sf0.001"
+    lines = jobs.bronze_tables(spark, source)["crm_sales_details"].count()
+    monkeypatch.setattr(session, "PARTITION_ROWS", -(-lines // 20))
+    try:
+        jobs.star_schema(spark, source)
+        assert 18 <= int(spark.conf.get(session.INITIAL_PARTITIONS)) <= 20
+        # A smaller table doesn't lower it.
+        session.fit_partitions(spark, 1)
+        assert int(spark.conf.get(session.INITIAL_PARTITIONS)) >= 18
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
