@@ -28,6 +28,7 @@ from ledgerline.plans.repairs import RepairCounts
 from ledgerline.plans.reports import report_customers, report_products
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.star import dim_customers, dim_products, fact_sales
+from ledgerline.session import fit_partitions
 from ledgerline.sources.extracts import read_sources, source_fingerprint
 from ledgerline.sources.schemas import BIGINT, DOUBLE, EXTRACTS, GOLD_TABLES, REPORTS, STRING, TIMESTAMP, schema
 from ledgerline.sources.warehouse import Warehouse
@@ -170,6 +171,8 @@ def publish_gold(audit: LoadAudit, as_of: str = AS_OF) -> dict[str, int]:
     """
     wh = audit.warehouse
     silver = {name: wh.table("silver", name) for name in EXTRACTS}
+    # Parquet files hold their row counts, so the lines aren't read for this.
+    fit_partitions(wh.spark, silver["crm_sales_details"].count())
     counts = audit.load_all(
         "gold",
         {

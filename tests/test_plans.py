@@ -8,7 +8,8 @@ import io
 import pytest
 
 from ledgerline import jobs, session
-from ledgerline.plans import explore, silver
+from ledgerline.plans import explore, loads, silver
+from ledgerline.sources.warehouse import Warehouse
 
 ANALYTIC_JOBS = [
     "revenue_by_category",
@@ -64,8 +65,25 @@ def test_partitions_follow_the_number_of_order_lines(spark, data_dir, monkeypatc
     try:
         jobs.star_schema(spark, source)
         assert 18 <= int(spark.conf.get(session.INITIAL_PARTITIONS)) <= 20
+        assert int(spark.conf.get(session.SCAN_PARTITIONS)) == max(20, spark.sparkContext.defaultParallelism)
         # A smaller table doesn't lower it.
         session.fit_partitions(spark, 1)
         assert int(spark.conf.get(session.INITIAL_PARTITIONS)) >= 18
     finally:
         spark.conf.unset(session.INITIAL_PARTITIONS)
+        spark.conf.unset(session.SCAN_PARTITIONS)
+
+
+def test_gold_is_published_with_partitions_for_its_order_lines(spark, data_dir, scratch, monkeypatch):
+    warehouse = Warehouse(spark, f"{scratch}/wh", namespace="t_partitions")
+    audit = loads.LoadAudit(warehouse)
+    loads.load_bronze(audit, f"{data_dir}/sf0.001")
+    loads.load_silver(audit)
+    monkeypatch.setattr(session, "PARTITION_ROWS", -(-warehouse.table("silver", "crm_sales_details").count() // 50))
+    try:
+        loads.publish_gold(audit)
+        assert 45 <= int(spark.conf.get(session.SCAN_PARTITIONS)) <= 50
+        assert 45 <= int(spark.conf.get(session.INITIAL_PARTITIONS)) <= 50
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
+        spark.conf.unset(session.SCAN_PARTITIONS)
