@@ -87,3 +87,8 @@ def test_gold_is_published_with_partitions_for_its_order_lines(spark, data_dir,
     finally:
         spark.conf.unset(session.INITIAL_PARTITIONS)
         spark.conf.unset(session.SCAN_PARTITIONS)
+
+
+def test_invariants_join_the_order_lines_once(spark, data_dir):
+    text = plan_text(jobs.star_schema_invariants(spark, f"{data_dir}/sf0.001"))
+    assert "sls_cust_id" not in text and "sls_sales" not in text
