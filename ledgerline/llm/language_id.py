@@ -28,7 +28,7 @@ BITS = 21
 DISCOUNT = 0.75
 PARTS = 64
 #: Bytes of text judged at a time; each takes a worker about a hundred bytes.
-PART = 1 << 20
+PART = 1 << 18
 
 
 @cache

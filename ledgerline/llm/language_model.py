@@ -347,7 +347,7 @@ def learn(source: DataFrame, known: Known, rate: float = 0.1) -> Vectors:
         squares = Vectors(*map(np.zeros_like, model))
         noise = np.where(known.class_totals > 0, known.class_counts + 1, 0)
         random, seen = np.random.default_rng(2), 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):
             hashes, endings, ends = tokens(batch.column("text"))
             row, _ = members.line_up(members.find(hashes, endings), ends)
             train(model, squares, members, row, noise / noise.sum(), random, rate)
@@ -451,7 +451,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         # Among the rare words of its ending a word weighs its count and one.
         less = np.zeros(len(counts))
         less[members.classes == RARE] = np.log10(known.ending_totals)
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):
             hashes, endings, bounds = tokens(batch.column("text"))
             member = members.find(hashes, endings)
             row, at = members.line_up(member, bounds)
