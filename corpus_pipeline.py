@@ -9,6 +9,8 @@ word go with it. Of equal texts one stays. An empty table gives no pieces.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,31 @@ def filled(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with at most about four megabytes of texts at a time sent to a Python worker.
+
+    Spark counts ten thousand rows, which can be any number of bytes, and both it and the
+    worker keep what their largest batch took. The setting stays for the session, as the
+    stage's result is computed later.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
 STAGES = [
-    ("language", known_languages),
-    ("lines", single_lines),
-    ("near_duplicates", single_documents),
-    ("passages", single_passages),
-    ("packing", packed),
+    ("language", in_small_batches(known_languages)),
+    ("lines", in_small_batches(single_lines)),
+    ("near_duplicates", in_small_batches(single_documents)),
+    ("passages", in_small_batches(single_passages)),
+    ("packing", in_small_batches(packed)),
 ]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 from ledgerline.llm import language_id
 
@@ -46,3 +48,13 @@ def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     model = language_id.learn(empty.select("doc_id", "text", "lang"))
     rows = language_id.predict(spark.createDataFrame([(1, "some text"), (2, None)], "doc_id LONG, text STRING"), model).collect()
     assert [(r.lang_pred, r.score, r.accepted) for r in rows] == [("und", 0.0, False)] * 2
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    rows = [(i, "long text " * 5000, "xx", "host", 50000) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    for name, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs, "")
+        sizes = docs.mapInArrow(lambda batches: (pa.record_batch([[b.nbytes]], ["size"]) for b in batches), "size LONG").collect()
+        assert len(sizes) > 1 and max(r.size for r in sizes) < 5_000_000, name
