@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.sources.warehouse import Description, Warehouse
@@ -19,6 +21,12 @@ def test_replace_switches_versions_and_keeps_old_ones(spark, scratch):
     assert sorted(r.id for r in spark.sql(f"SELECT id FROM {wh.identifier('silver', 't')}").collect()) == [2, 3]
 
 
+def test_table_files_are_compressed_well(spark, scratch):
+    written = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_codec").replace_table(spark.range(9), "silver", "t")
+    files = glob.glob(f"{written.path.removeprefix('file:')}/*.parquet")
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_a_stop_at_the_switch_keeps_the_old_version(spark, scratch, monkeypatch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), namespace="t_stop")
     # A literal column can't be NULL, which the catalog doesn't keep.
